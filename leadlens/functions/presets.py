@@ -104,3 +104,18 @@ DISPLAY_COLUMNS = ["Prospect_ID", "Lead_Number", "city", "country", "Prediction"
 # Score bands: probability at or above HIGH is High, at or above MEDIUM is Medium.
 TIER_HIGH = 0.7
 TIER_MEDIUM = 0.4
+
+# Warehouse column order (normalized names); cleaned outputs follow it.
+WAREHOUSE_COLUMNS = [
+    "prospect_id", "lead_number", "lead_origin", "lead_source", "do_not_email", "do_not_call",
+    "converted", "total_visits", "total_time_spent_on_website", "page_views_per_visit",
+    "last_activity", "country", "specialization", "how_did_you_hear_about_x_education",
+    "what_is_your_current_occupation", "what_matters_most_to_you_in_choosing_a_course",
+    "search", "magazine", "newspaper_article", "x_education_forums", "newspaper",
+    "digital_advertisement", "through_recommendations", "receive_more_updates_about_our_courses",
+    "update_me_on_supply_chain_content", "get_updates_on_dm_content",
+    "i_agree_to_pay_the_amount_through_cheque", "a_free_copy_of_mastering_the_interview",
+    "lead_profile", "city", "asymmetrique_activity_index", "asymmetrique_profile_index",
+    "asymmetrique_activity_score", "asymmetrique_profile_score", "last_notable_activity",
+    "sales_notes", "created_at", "updated_at",
+]

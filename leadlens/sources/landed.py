@@ -168,9 +168,9 @@ def typed_batch(spark: SparkSession, data_dir: str, key: str, *, parsed: ParsedF
     for r in cols:
         v = F.col("values")[r["position"]]
         if r["data_type"] == "bigint":
-            v = v.cast("bigint")
+            v = v.try_cast("bigint")
         elif r["data_type"] == "double":
-            v = v.cast("double")
+            v = v.try_cast("double")
         exprs.append(v.alias(r["column_name"]))
     if len({r["column_name"] for r in cols}) != len(cols):
         raise ValueError(f"{key}: duplicate header names")
