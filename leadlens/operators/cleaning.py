@@ -95,14 +95,19 @@ class LeadCleaner:
 
 
 def clean_full(raw: DataFrame, top_sources: list[str] | None, *, strict: bool = True,
-               ordinal_strict: bool = False, source_levels: list[str] | None = None) -> DataFrame:
+               ordinal_strict: bool = False, source_levels: list[str] | None = None,
+               keep_identifiers: bool = False) -> DataFrame:
     """Apply the offline recipe with a fitted source list.
 
     ``source_levels`` replaces top-k bucketing with a fixed vocabulary (used when
     scoring with a published model whose levels define the kept sources).
     """
     df = nan_to_null(raw)
-    df = C.drop_columns(df, _identifier_names(df), strict=strict)
+    if keep_identifiers:
+        if strict:
+            C.drop_columns(df, _identifier_names(df), strict=True)
+    else:
+        df = C.drop_columns(df, _identifier_names(df), strict=strict)
     exprs = {}
     for raw_name in P.RAW_ORDINAL_INDEXES:
         c = find_column(df, C.normalize_name(raw_name))

@@ -6,6 +6,9 @@ data. Instead rows are range-partitioned on ``(group, x)`` so every task holds a
 balanced, ordered slice; sums run within each slice (bounded windows), and each
 slice's totals are offset by the totals of the slices before it. The slice
 table has one row per (slice, group), so it is tiny and is broadcast back.
+
+The input must already be reduced to one row per (group, order value), which
+is what makes the written slice table small next to the data it summarises.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from leadlens.session import reliable_checkpoint
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
@@ -23,7 +27,10 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     ``(group_cols, order_col)`` must be unique per row (aggregate first).
     """
     n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Slice ids come from the partition a row lands in, so the slicing is written
+    # once (checkpoint, reliable storage) and both branches below read that copy.
     ranged = df.repartitionByRange(n, *group_cols, order_col).withColumn("_slice", F.spark_partition_id())
+    ranged = reliable_checkpoint(ranged)
     keys = ["_slice", *group_cols]
     w = Window.partitionBy(*keys).orderBy(order_col)
     local = ranged.withColumns({f"_{c}_local": F.sum(c).over(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import drift as D
 from leadlens.sources.tables import read_leads
+from leadlens.session import reliable_checkpoint
 
 UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(2025, 4, 16, tzinfo=UTC)
@@ -73,7 +74,7 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 def dataset_drift(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Whether at least half of the tested lead columns drift between the two periods."""
     counts, cols = _period_counts(spark, data_dir, cutoff)
-    counts = counts.checkpoint(eager=True)
+    counts = reliable_checkpoint(counts)
     return D.dataset_verdict(D.column_results(counts, cols))
 
 
@@ -111,7 +112,7 @@ def monthly_lead_drift(spark: SparkSession, data_dir: str, baseline_month: dt.da
     e = tagged.select("_month", F.explode(D._entries(split)).alias("e")).select("_month", "e.*")
     e = e.where(F.col("value_text").isNotNull() | F.col("value_num").isNotNull())
     per_month = e.groupBy("_month", "column_name", "value_text", "value_num").agg(F.count(F.lit(1)).alias("cnt"))
-    per_month = per_month.checkpoint(eager=True)
+    per_month = reliable_checkpoint(per_month)
     keys = ["_month", "column_name", "value_text", "value_num"]
     base = per_month.where(F.col("_month") == F.lit(baseline_month)).select(
         F.col("column_name").alias("b_column_name"), F.col("value_text").alias("b_value_text"),
