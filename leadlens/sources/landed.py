@@ -183,3 +183,27 @@ def normalized_header_names(parsed: ParsedFiles) -> DataFrame:
     return hdr.select(F.col("key").alias("source"), "position",
                       F.col("column_name").alias("original_name"),
                       C.normalize_name_expr(F.col("column_name")).alias("normalized_name"))
+
+
+def records_as_columns(accepted: DataFrame, columns: list[str], *, normalize: bool = True,
+                       keep: tuple[str, ...] = ("key", "record_no")) -> DataFrame:
+    """Accepted records of any number of files as one wide frame of text columns.
+
+    Each wanted column is looked up in the record's own header (names
+    normalized when ``normalize``; first match wins), so files with different
+    column orders or extra and missing columns need no per-file frames: a
+    narrow projection over all files at once. Missing columns are NULL.
+    """
+    header = F.transform("header", lambda h: C.normalize_name_expr(h)) if normalize else F.col("header")
+    with_h = accepted.withColumn("_h", header)
+    exprs = []
+    for c in columns:
+        pos = F.array_position("_h", F.lit(c))
+        exprs.append(F.when(pos > 0, F.element_at("values", pos.cast("int"))).alias(c))
+    return with_h.select(*keep, *exprs)
+
+
+def field_by_exact_name(name: str) -> F.Column:
+    """The value of the header column named exactly ``name`` (NULL when absent)."""
+    pos = F.array_position("header", F.lit(name))
+    return F.when(pos > 0, F.element_at("values", pos.cast("int")))
