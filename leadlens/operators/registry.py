@@ -65,3 +65,13 @@ def append_version(spark: SparkSession, path: str, model_id: int, model_path: st
     row = (model_id, model_path, training_date,
            None if metrics is None else tuple(metrics.get(m) for m in METRICS), triggered_by, recorded_at)
     spark.createDataFrame([row], REGISTRY_SCHEMA).write.mode("append").parquet(path)
+
+
+def write_version(spark: SparkSession, path: str, model_id: int, model_path: str, training_date: str,
+                  metrics: dict | None, triggered_by: str | None = "manual",
+                  recorded_at: dt.datetime | None = None) -> None:
+    """Write one version record to its own keyed folder, replacing an earlier write of it."""
+    recorded_at = recorded_at or dt.datetime.now(dt.timezone.utc)
+    row = (model_id, model_path, training_date,
+           None if metrics is None else tuple(metrics.get(m) for m in METRICS), triggered_by, recorded_at)
+    spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
