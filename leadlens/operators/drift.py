@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from leadlens.functions.distributions import chi2_sf_udf, kolmogorov_sf_udf, normal_two_sided_udf
 from leadlens.operators.scan import running_sums
+from leadlens.session import reliable_checkpoint
 
 TEST_KS = "ks"
 TEST_CHI2 = "chi_square"
@@ -161,9 +162,11 @@ def _cdf_table(counts: DataFrame, numeric: list[str]) -> DataFrame:
     return _with_shares(cum)
 
 
-def ks_test(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
+def ks_test(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules(),
+            cdf: DataFrame | None = None) -> DataFrame:
     """Two-sample KS statistic and asymptotic p-value for every numeric column with both sides."""
-    c = _cdf_table(counts, cols.numeric).where((F.col("n") > 0) & (F.col("m") > 0))
+    cdf = cdf if cdf is not None else _cdf_table(counts, cols.numeric)
+    c = cdf.where((F.col("n") > 0) & (F.col("m") > 0))
     diff = F.abs(F.col("baseline_count_cum") / F.col("n") - F.col("current_count_cum") / F.col("m"))
     s = c.groupBy("column_name").agg(F.max(diff).alias("statistic"), F.first("n").alias("n"),
                                      F.first("m").alias("m"))
@@ -173,9 +176,11 @@ def ks_test(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRule
                     (F.col("p_value") <= rules.p_threshold).alias("drifted"))
 
 
-def wasserstein(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
+def wasserstein(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules(),
+                cdf: DataFrame | None = None) -> DataFrame:
     """First Wasserstein distance between the sides, normalized by the baseline's population std."""
-    c = _cdf_table(counts, cols.numeric).where((F.col("n") > 0) & (F.col("m") > 0))
+    cdf = cdf if cdf is not None else _cdf_table(counts, cols.numeric)
+    c = cdf.where((F.col("n") > 0) & (F.col("m") > 0))
     gap = F.coalesce(F.col("next_value_num") - F.col("value_num"), F.lit(0.0))
     area = F.abs(F.col("baseline_count_cum") / F.col("n") - F.col("current_count_cum") / F.col("m")) * gap
     mean = F.sum(F.col("baseline_count") * F.col("value_num")) / F.first("n")
@@ -235,15 +240,21 @@ def jensen_shannon(counts: DataFrame, cols: DriftColumns, rules: DriftRules = Dr
 
 
 def column_results(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
-    """Per compared or untested column: the selected test, its statistic, p-value and verdict."""
+    """Per compared or untested column: the selected test, its statistic, p-value and verdict.
+
+    The count table is read by every test, so it is materialized once
+    (checkpoint) first; the cumulative table is shared by KS and Wasserstein.
+    """
+    counts = reliable_checkpoint(counts)
+    cdf = _cdf_table(counts, cols.numeric)
     stats = column_stats(counts, cols, rules)
-    ks = ks_test(counts, cols, rules).select("column_name", F.lit(TEST_KS).alias("test"), "statistic",
+    ks = ks_test(counts, cols, rules, cdf).select("column_name", F.lit(TEST_KS).alias("test"), "statistic",
                                               "p_value", "drifted")
     chi = chi_square(counts, cols, rules).select("column_name", F.lit(TEST_CHI2).alias("test"), "statistic",
                                                   "p_value", "drifted")
     zt = z_test(counts, cols, rules).select("column_name", F.lit(TEST_Z).alias("test"),
                                              F.col("z").alias("statistic"), "p_value", "drifted")
-    ws = wasserstein(counts, cols, rules).select("column_name", F.lit(TEST_WASSERSTEIN).alias("test"),
+    ws = wasserstein(counts, cols, rules, cdf).select("column_name", F.lit(TEST_WASSERSTEIN).alias("test"),
                                                   F.col("normalized").alias("statistic"),
                                                   F.lit(None).cast("double").alias("p_value"), "drifted")
     js = jensen_shannon(counts, cols, rules).select("column_name", F.lit(TEST_JS).alias("test"),

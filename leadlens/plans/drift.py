@@ -74,7 +74,6 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 def dataset_drift(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Whether at least half of the tested lead columns drift between the two periods."""
     counts, cols = _period_counts(spark, data_dir, cutoff)
-    counts = reliable_checkpoint(counts)
     return D.dataset_verdict(D.column_results(counts, cols))
 
 

@@ -12,7 +12,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "leadlens",
-                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g") -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g",
+                  checkpoint_dir: str | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session configured for these jobs.
 
     Adaptive execution stays on so that shuffle partition counts, skewed joins
@@ -31,8 +32,12 @@ def build_session(master: str | None = None, app_name: str = "leadlens",
                .config("spark.ui.enabled", "false"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (extra_conf or {}).items():
+        builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
@@ -42,19 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to a folder every executor can reach. Only a
     local-mode session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="leadlens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -72,8 +76,5 @@ def reliable_checkpoint(df):
     rows (such as partition-derived slice ids), and to bound recomputation if
     executors are lost.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from leadlens.functions import cleaning as C
 from leadlens.sources import csv_lines as CL
+from leadlens.session import reliable_checkpoint
 from leadlens.sources.tables import LEAD_FILE_LINES, LEAD_FILES, read_table
 
 REFERENCE_KEY = "training/train_reference.csv"
@@ -50,7 +51,9 @@ class ParsedFiles:
 
     @classmethod
     def of(cls, line_rows: DataFrame) -> "ParsedFiles":
-        records = CL.parse_records(line_rows)
+        # Headers, accepted and rejected records all read the parsed records:
+        # they are written once (checkpoint) instead of being parsed per branch.
+        records = reliable_checkpoint(CL.parse_records(line_rows))
         accepted, rejected = CL.accepted_and_rejected(records)
         return cls(records, accepted, rejected)
 
