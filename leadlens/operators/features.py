@@ -147,7 +147,7 @@ def _feature_pipeline(layout: FeatureLayout) -> Pipeline:
         # dropLast removes, so an unseen value encodes as all zeros.
         stages.append(StringIndexer(inputCols=ins, outputCols=idx, stringOrderType="alphabetAsc",
                                     handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe_cols, dropLast=True, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe_cols, dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"__num_{c}" for c in layout.numeric] + ohe_cols,
                                   outputCol=FEATURES, handleInvalid="keep"))
     return Pipeline(stages=stages)
