@@ -23,8 +23,10 @@ def current_versions(registry: DataFrame) -> DataFrame:
     order = F.struct("recorded_at", "model_id")
     cur = registry.groupBy("model_path").agg(F.max_by(F.struct("*"), order).alias("r"))
     cur = cur.select("r.*")
-    newest = cur.agg(F.max(F.struct("recorded_at", "model_id")).alias("top"))
-    out = cur.crossJoin(F.broadcast(newest))  # one row
+    top = cur.agg(F.max(F.struct("recorded_at", "model_id")).alias("top")).first()["top"]
+    out = cur.withColumn("top", F.struct(F.lit(top["recorded_at"]).alias("recorded_at"),
+                                         F.lit(top["model_id"]).cast("bigint").alias("model_id"))
+                         if top is not None else F.lit(None))
     return out.select("model_path", "model_id", "training_date",
                       F.col("metrics.accuracy").alias("accuracy"), F.col("metrics.f1_score").alias("f1_score"),
                       F.col("metrics.auc").alias("auc"), "triggered_by",

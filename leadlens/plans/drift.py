@@ -118,8 +118,8 @@ def monthly_lead_drift(spark: SparkSession, data_dir: str, baseline_month: dt.da
         F.col("value_num").alias("b_value_num"), F.col("cnt").alias("baseline_count"))
     later = [m for m in months if m != baseline_month]
     month_df = spark.createDataFrame([(m,) for m in later], "_month date")
-    # The month list is a handful of rows, so pairing it with the baseline counts is small.
-    base = base.crossJoin(F.broadcast(month_df.withColumnRenamed("_month", "b__month")))
+    # Each baseline count is repeated once per later month (a handful of entries).
+    base = base.withColumn("b__month", F.explode(F.array(*[F.lit(m) for m in later])))
     cur = per_month.where(F.col("_month") != F.lit(baseline_month)).select(
         *[F.col(k).alias(f"c_{k}") for k in keys], F.col("cnt").alias("current_count"))
     joined = base.join(cur, [base[f"b_{k}"].eqNullSafe(cur[f"c_{k}"]) for k in keys], "full")

@@ -96,11 +96,10 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = E.accuracy(s, ["model_id"]).select("model_id", "accuracy")
     f1 = E.f1(s, ["model_id"]).select("model_id", "f1")
     auc = E.roc_auc(s, ["model_id"]).select("model_id", "auc")
-    out = acc.join(f1, "model_id").join(auc, "model_id")
-    best = out.orderBy(F.desc_nulls_last("auc"), F.asc("model_id")).select(
-        F.col("model_id").alias("_best")).limit(1)
-    out = out.join(F.broadcast(best), F.lit(True), "left")  # one row
-    return out.select("model_id", "accuracy", "f1", "auc", (F.col("model_id") == F.col("_best")).alias("is_best"))
+    out = reliable_checkpoint(acc.join(f1, "model_id").join(auc, "model_id"))
+    best = out.orderBy(F.desc_nulls_last("auc"), F.asc("model_id")).select("model_id").first()
+    is_best = (F.col("model_id") == F.lit(best["model_id"])) if best else F.lit(False)
+    return out.select("model_id", "accuracy", "f1", "auc", is_best.alias("is_best"))
 
 
 def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
