@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
 from leadlens.operators.cleaning import LeadCleaner, clean_full
+from leadlens.session import reliable_checkpoint
 from leadlens.sources.tables import read_leads, read_table, LEADS
 
 FLAG_COLUMNS = C.normalized_names(P.RAW_FLAGS)
@@ -117,12 +118,17 @@ def recode_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- top-k sources
 
 def _source_summary(leads: DataFrame) -> DataFrame:
-    """Per cleaned (pre-bucket) source: all rows, labeled rows and conversions, in one aggregate."""
-    return (leads.select(C.cleaned_lead_source(F.col("lead_source")).alias("value"), "converted")
-                 .groupBy("value")
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count("converted").alias("labeled"),
-                      F.count(F.when(F.col("converted") == 1, 1)).alias("conversions")))
+    """Per cleaned (pre-bucket) source: all rows, labeled rows and conversions, in one aggregate.
+
+    The summary has one row per distinct source and is read twice (top-k choice
+    and bucketing), so it is written once rather than re-aggregated.
+    """
+    return reliable_checkpoint(
+        leads.select(C.cleaned_lead_source(F.col("lead_source")).alias("value"), "converted")
+             .groupBy("value")
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count("converted").alias("labeled"),
+                  F.count(F.when(F.col("converted") == 1, 1)).alias("conversions")))
 
 
 def _rank_top(summary: DataFrame, k: int) -> DataFrame:
