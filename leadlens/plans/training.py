@@ -96,7 +96,8 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = layout.transform(cleaned).select(FT.FEATURES, F.col(P.LABEL).cast("double").alias(TR.LABEL))
     vec = reliable_checkpoint(vec)
     n = vec.count()
-    model = TR.logistic(n).fit(vec)
+    # A tight tolerance: the weights must sit at the objective's minimum, not near it.
+    model = TR.logistic(n, max_iter=2000, tol=1e-12).fit(vec)
     weights = [(i, float(w)) for i, w in enumerate(model.coefficients.toArray())] + [(-1, float(model.intercept))]
     return spark.createDataFrame(weights, "slot int, weight double")
 
