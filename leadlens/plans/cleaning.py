@@ -175,10 +175,21 @@ def clean_leads_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaner.transform(leads)
 
 
-def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which side (feature or label) each cleaned column is on."""
-    cleaned = clean_leads_full(spark, data_dir)
-    rows = [(c, "label" if c == P.LABEL else "feature") for c in cleaned.columns]
+def split_features_label(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which side (feature or label) each cleaned column is on.
+
+    Both sides are also written (Parquet, under ``out_dir``) with one row per
+    lead row and a shared ``row_key``, never aligned by position.
+    """
+    from leadlens.operators.features import with_row_keys
+    from leadlens.session import new_work_dir
+    leads = read_table(spark, data_dir, LEADS)
+    cleaned = LeadCleaner.fit(leads).transform(with_row_keys(leads))
+    features, label = split_features_and_label(cleaned)
+    out_dir = out_dir or new_work_dir(spark, "features-label")
+    features.write.mode("overwrite").parquet(f"{out_dir}/features")
+    label.write.mode("overwrite").parquet(f"{out_dir}/label")
+    rows = [(c, "label" if c == P.LABEL else "feature") for c in cleaned.columns if c != "row_key"]
     return spark.createDataFrame(rows, "column_name string, side string")
 
 

@@ -18,9 +18,16 @@ from leadlens.sources import landed as L
 from leadlens.sources.tables import LEADS, read_leads, read_table
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted field of every landed ``.csv`` object, in long form."""
-    return L.parse(spark, data_dir).long()
+def csv_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every accepted field of every landed ``.csv`` object, in long form.
+
+    Records whose field count differs from their header are written aside to
+    ``quarantine`` with their key, record number and raw text.
+    """
+    parsed = L.parse(spark, data_dir)
+    quarantine = quarantine or new_work_dir(spark, "csv-quarantine")
+    parsed.rejected.write.mode("overwrite").parquet(quarantine)
+    return parsed.long()
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
