@@ -24,6 +24,21 @@ def utc_date_of(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_text(ts) -> F.Column:
+    """``yyyy-MM-dd HH:mm:ss.ffffff`` of a timestamp in UTC, independent of the session time zone."""
+    us = F.unix_micros(ts)
+    day = F.floor(us / F.lit(86_400_000_000))
+    tod = us - day * F.lit(86_400_000_000)
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "),
+                    two(F.floor(tod / 3_600_000_000)), F.lit(":"), two(F.floor(tod / 60_000_000) % 60),
+                    F.lit(":"), two(F.floor(tod / 1_000_000) % 60), F.lit("."),
+                    F.lpad((tod % 1_000_000).cast("string"), 6, "0"))
+
+
 def parse_utc_timestamp(text) -> F.Column:
     """``YYYY-MM-DD HH:MM:SS`` text as a UTC timestamp; other text is NULL."""
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
