@@ -215,3 +215,23 @@ WHERE value IS NOT NULL"""
 SELECT_BEST_MODEL_SQL = """
 SELECT model_id, model_path, training_date, metrics.auc AS auc FROM model_registry
 WHERE metrics.auc > 0 ORDER BY metrics.auc DESC, recorded_at, model_id LIMIT 1"""
+
+CLASSIFICATION_REPORT_SQL = _scored_sql() + """,
+c AS (SELECT model_id, count(*) AS n, count(*) FILTER (WHERE converted = prediction) AS correct,
+             count(*) FILTER (WHERE converted = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE converted = 0 AND prediction = 0) AS tn,
+             count(*) FILTER (WHERE converted = 0) AS s0, count(*) FILTER (WHERE converted = 1) AS s1,
+             count(*) FILTER (WHERE prediction = 0) AS pr0, count(*) FILTER (WHERE prediction = 1) AS pr1
+      FROM scored WHERE converted IS NOT NULL GROUP BY model_id),
+m AS (SELECT model_id, n, correct, s0, s1,
+             CASE WHEN pr0 = 0 THEN 0 ELSE tn / pr0 END AS p0, CASE WHEN s0 = 0 THEN 0 ELSE tn / s0 END AS r0,
+             CASE WHEN pr1 = 0 THEN 0 ELSE tp / pr1 END AS p1, CASE WHEN s1 = 0 THEN 0 ELSE tp / s1 END AS r1
+      FROM c),
+g AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS g0,
+             CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS g1 FROM m)
+SELECT model_id, '0' AS name, p0 AS precision, r0 AS recall, g0 AS f1, s0 AS support FROM g
+UNION ALL SELECT model_id, '1', p1, r1, g1, s1 FROM g
+UNION ALL SELECT model_id, 'accuracy', NULL, NULL, correct / n, n FROM g
+UNION ALL SELECT model_id, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (g0 + g1) / 2, n FROM g
+UNION ALL SELECT model_id, 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
+                 (g0 * s0 + g1 * s1) / (s0 + s1), n FROM g"""
