@@ -141,3 +141,29 @@ def test_file_drift_single_date_brute_force(spark, sf001):
     assert got.test == ("jensen_shannon" if n > 1000 else "chi_square")
     if got.test == "jensen_shannon":
         assert got.statistic == pytest.approx(want)
+
+
+def _headers(folder):
+    t = pq.read_table(os.path.join(folder, "lead_file_lines.parquet")).to_pylist()
+    out = {}
+    for r in t:
+        if r["key"].endswith(".csv") and r["line_no"] == 0:
+            line = r["line"][1:] if r["line"].startswith("﻿") else r["line"]
+            out[r["key"]] = next(csv.reader(io.StringIO(line.rstrip("\r") + "\n", newline="")))
+    return out
+
+
+def test_header_jobs_brute_force(spark, sf001):
+    heads = _headers(sf001)
+    names = {(r.source, r.position): r for r in landed.normalize_column_names(spark, sf001).collect()}
+    for key, head in heads.items():
+        norm = [h.strip().lower().replace(" ", "_") for h in head]
+        for i, h in enumerate(head):
+            r = names[(key, i)]
+            assert (r.original_name, r.normalized_name) == (h, norm[i])
+            assert r.collision == (norm.count(norm[i]) > 1)
+    ref = heads["training/train_reference.csv"]
+    got = {(r.key, r.column_name): r.position for r in landed.align_common_columns(spark, sf001).collect()}
+    want = {(k, c): ref.index(c) for k, h in heads.items() if k != "training/train_reference.csv"
+            for c in h if c in ref}
+    assert got == want
