@@ -235,3 +235,25 @@ UNION ALL SELECT model_id, 'accuracy', NULL, NULL, correct / n, n FROM g
 UNION ALL SELECT model_id, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (g0 + g1) / 2, n FROM g
 UNION ALL SELECT model_id, 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
                  (g0 * s0 + g1 * s1) / (s0 + s1), n FROM g"""
+
+
+def _attributions_sql() -> str:
+    parts = []
+    for c in _NUMERIC_CLEANED:
+        parts.append(
+            f"SELECT '{c}' AS feature, (SELECT weight FROM mc WHERE feature = '{c}' AND level IS NULL) * "
+            f"(coalesce(CAST({c} AS DOUBLE), (SELECT center FROM mc WHERE feature = '{c}' AND level IS NULL)) - "
+            f"(SELECT center FROM mc WHERE feature = '{c}' AND level IS NULL)) AS contrib FROM b "
+            f"WHERE EXISTS (SELECT 1 FROM mc WHERE feature = '{c}' AND level IS NULL)")
+    for c in _TEXT_CLEANED + ["_bucket"]:
+        f = "lead_source" if c == "_bucket" else c
+        parts.append(
+            f"SELECT '{f}' AS feature, a - avg(a) OVER () AS contrib FROM (SELECT "
+            f"coalesce((SELECT weight FROM mc WHERE feature = '{f}' AND level = b.{c}), 0) AS a FROM b) "
+            f"WHERE EXISTS (SELECT 1 FROM mc WHERE feature = '{f}' AND level IS NOT NULL)")
+    return (_scored_sql().split(",\nz AS (")[0] + ", e AS (" + " UNION ALL ".join(parts) + ")\n"
+            "SELECT (SELECT min(model_id) FROM model_coefficients) AS model_id, feature, avg(abs(contrib)) AS mean_abs, "
+            "avg(contrib) AS mean FROM e GROUP BY feature")
+
+
+LINEAR_ATTRIBUTIONS_SQL = _attributions_sql()

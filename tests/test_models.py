@@ -17,6 +17,7 @@ CASES = [
     ("f1_score", Q.F1_SCORE_SQL),
     ("confusion_matrix", Q.CONFUSION_MATRIX_SQL),
     ("classification_report", Q.CLASSIFICATION_REPORT_SQL),
+    ("linear_attributions", Q.LINEAR_ATTRIBUTIONS_SQL),
     ("score_tiers", Q.SCORE_TIERS_SQL),
     ("latest_model_version", Q.LATEST_MODEL_VERSION_SQL),
     ("run_log_metrics", Q.RUN_LOG_METRICS_SQL),
