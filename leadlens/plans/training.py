@@ -170,3 +170,44 @@ def _cleaning_stage(cleaner: LeadCleaner) -> SQLTransformer:
     stmt = (f"SELECT * REPLACE (CASE WHEN ({src}) IN ({kept}) THEN ({src}) ELSE 'Other' END AS lead_source) "
             "FROM __THIS__")
     return SQLTransformer(statement=stmt)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the offline-cleaned leads for the fitted statistics and
+# the split's class quotas (which rows are tested is left open, their numbers are not).
+
+def _cleaned_sql() -> str:
+    from leadlens.plans.cleaning import CLEAN_LEADS_FULL_SQL
+    return CLEAN_LEADS_FULL_SQL
+
+
+_NUMERIC_FEATURES = ["do_not_email", "do_not_call", "total_visits", "total_time_spent_on_website",
+                     "page_views_per_visit", "search", "magazine", "newspaper_article", "x_education_forums",
+                     "newspaper", "digital_advertisement", "through_recommendations",
+                     "receive_more_updates_about_our_courses", "update_me_on_supply_chain_content",
+                     "get_updates_on_dm_content", "i_agree_to_pay_the_amount_through_cheque",
+                     "a_free_copy_of_mastering_the_interview", "asymmetrique_activity_index",
+                     "asymmetrique_profile_index", "asymmetrique_activity_score", "asymmetrique_profile_score"]
+_CATEGORICAL_FEATURES = ["lead_origin", "lead_source", "last_activity", "country", "specialization",
+                         "how_did_you_hear_about_x_education", "what_is_your_current_occupation",
+                         "what_matters_most_to_you_in_choosing_a_course", "lead_profile", "city",
+                         "last_notable_activity", "sales_notes"]
+
+IMPUTE_MEAN_SQL = f"WITH cl AS ({_cleaned_sql()}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(CAST({c} AS DOUBLE)) AS mean, count(*) - count({c}) AS filled, "
+    f"count({c}) = 0 AS dropped FROM cl" for c in _NUMERIC_FEATURES)
+
+IMPUTE_MODE_SQL = f"WITH cl AS ({_cleaned_sql()}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT v FROM (SELECT {c} AS v, count(*) AS k FROM cl WHERE {c} IS NOT NULL "
+    f"GROUP BY {c}) ORDER BY k DESC, v LIMIT 1) AS mode, coalesce((SELECT max(k) FROM (SELECT count(*) AS k "
+    f"FROM cl WHERE {c} IS NOT NULL GROUP BY {c})), 0) AS mode_rows, count(*) - count({c}) AS filled FROM cl"
+    for c in _CATEGORICAL_FEATURES)
+
+STRATIFIED_SPLIT_SQL = """
+WITH c AS (SELECT converted, count(*) AS rows FROM leads WHERE converted IS NOT NULL GROUP BY converted),
+t AS (SELECT sum(rows) AS n, CAST(ceil(0.2 * sum(rows) - 1e-9) AS BIGINT) AS total FROM c),
+e AS (SELECT converted, rows, total * rows / n AS exact, floor(total * rows / n) AS fl, total FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY exact - fl DESC, converted) AS rk,
+             total - sum(fl) OVER () AS spare FROM e)
+SELECT converted, rows, CAST(fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS BIGINT) AS test_rows,
+       rows - CAST(fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS BIGINT) AS train_rows FROM r"""
