@@ -211,3 +211,20 @@ r AS (SELECT *, row_number() OVER (ORDER BY exact - fl DESC, converted) AS rk,
              total - sum(fl) OVER () AS spare FROM e)
 SELECT converted, rows, CAST(fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS BIGINT) AS test_rows,
        rows - CAST(fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS BIGINT) AS train_rows FROM r"""
+
+_CATS_SQL = f"WITH cl AS ({_cleaned_sql()}), cats AS (" + " UNION ALL ".join(
+    f"SELECT {i} AS col_order, '{c}' AS column_name, coalesce({c}, (SELECT v FROM (SELECT {c} AS v, count(*) AS k "
+    f"FROM cl WHERE {c} IS NOT NULL GROUP BY {c}) ORDER BY k DESC, v LIMIT 1)) AS category FROM cl"
+    for i, c in enumerate(_CATEGORICAL_FEATURES)) + "), slots AS (SELECT col_order, column_name, category, " \
+    "count(*) AS rows, CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INTEGER) AS slot " \
+    "FROM cats WHERE category IS NOT NULL GROUP BY col_order, column_name, category)"
+
+ONE_HOT_ENCODE_SQL = _CATS_SQL + " SELECT column_name, category, slot, rows FROM slots"
+
+FEATURE_MATRIX_SQL = (
+    _CATS_SQL + ", sizes AS (SELECT col_order, count(*) AS size FROM slots GROUP BY col_order), "
+    f"offs AS (SELECT col_order, {len(_NUMERIC_FEATURES)} + coalesce(sum(size) OVER (ORDER BY col_order "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off FROM sizes) "
+    "SELECT CAST(i AS INTEGER) AS slot, c AS source_column, NULL AS category FROM (VALUES "
+    + ", ".join(f"({i}, '{c}')" for i, c in enumerate(_NUMERIC_FEATURES)) + ") v(i, c) "
+    "UNION ALL SELECT CAST(off + slot AS INTEGER), column_name, category FROM slots JOIN offs USING (col_order)")

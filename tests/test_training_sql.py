@@ -8,7 +8,8 @@ from leadlens.plans import training as Q
 from tests.oracle import assert_same, duck
 
 CASES = [("impute_mean", Q.IMPUTE_MEAN_SQL), ("impute_mode", Q.IMPUTE_MODE_SQL),
-         ("stratified_split", Q.STRATIFIED_SPLIT_SQL)]
+         ("stratified_split", Q.STRATIFIED_SPLIT_SQL), ("one_hot_encode", Q.ONE_HOT_ENCODE_SQL),
+         ("feature_matrix", Q.FEATURE_MATRIX_SQL)]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
