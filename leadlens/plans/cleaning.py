@@ -347,3 +347,15 @@ def _clean_full_select() -> str:
 
 
 CLEAN_LEADS_FULL_SQL = _clean_full_select()
+
+SPLIT_FEATURES_LABEL_SQL = (
+    "SELECT column_name, CASE WHEN column_name = 'converted' THEN 'label' ELSE 'feature' END AS side "
+    f"FROM (DESCRIBE ({CLEAN_LEADS_FULL_SQL}))")
+
+SELECT_BY_TYPE_SQL = (
+    "SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
+    "WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type, "
+    "CASE WHEN column_type = 'VARCHAR' THEN 'categorical' "
+    "WHEN column_type IN ('INTEGER', 'BIGINT', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT', 'HUGEINT') "
+    "OR column_type LIKE 'DECIMAL%' THEN 'numeric' ELSE 'other' END AS role "
+    f"FROM (DESCRIBE ({CLEAN_LEADS_FULL_SQL})) WHERE column_name <> 'converted'")

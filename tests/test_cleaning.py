@@ -27,6 +27,8 @@ CASES = [
     ("top_k_lead_source", Q.TOP_K_LEAD_SOURCE_SQL),
     ("conversion_rate_by_source", Q.CONVERSION_RATE_BY_SOURCE_SQL),
     ("clean_leads_full", Q.CLEAN_LEADS_FULL_SQL),
+    ("split_features_label", Q.SPLIT_FEATURES_LABEL_SQL),
+    ("select_by_type", Q.SELECT_BY_TYPE_SQL),
 ]
 
 
