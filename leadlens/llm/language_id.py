@@ -26,6 +26,8 @@ TRAINING_DOCS = 1500
 CONTEXT = 3
 UNKNOWN = "und"
 HAS_LETTER = r"\p{L}"
+#: Text that needs more bits is in none of the languages; random letters need almost 8.
+MOST_BITS_PER_BYTE = 7.5
 
 
 def byte_grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,3 +180,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = identify(docs, train_on_documents(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def drop_unidentified(
+    docs: DataFrame, trees: ContextTrees, most_bits: float = MOST_BITS_PER_BYTE, text_col: str = "text"
+) -> DataFrame:
+    """The rows of docs whose text is in one of the known languages, with all their columns.
+
+    Texts that are null, have no letter or need more than most_bits per byte in every language go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(place)):
+                bits = shared.value.text_bits(block).min(axis=1)
+                known = bits <= most_bits * np.diff(block.starts)
+                yield batch.slice(block.first_row, len(block)).filter(pa.array(known))
+
+    return docs.where(F.col(text_col).rlike(HAS_LETTER)).mapInArrow(keep, docs.schema)

@@ -189,3 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of docs with the smallest id of each group of near-duplicates; of repeated rows one stays."""
+    others = near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
+    return docs.join(others, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col, text_col])

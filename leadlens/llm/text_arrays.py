@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
 #: Bytes of a span that are hashed side by side with other spans; what is longer is hashed alone.
-SIDE_BY_SIDE = 512
+SIDE_BY_SIDE = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
