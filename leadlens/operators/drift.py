@@ -151,7 +151,7 @@ def _with_shares(counts: DataFrame) -> DataFrame:
     tot = counts.groupBy("column_name").agg(F.sum("baseline_count").alias("n"),
                                             F.sum("current_count").alias("m"),
                                             F.count(F.lit(1)).alias("u"))
-    return counts.join(tot, "column_name")
+    return counts.join(F.broadcast(tot), "column_name")  # one row per column
 
 
 def _cdf_table(counts: DataFrame, numeric: list[str]) -> DataFrame:
@@ -170,7 +170,7 @@ def ks_test(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRule
     diff = F.abs(F.col("baseline_count_cum") / F.col("n") - F.col("current_count_cum") / F.col("m"))
     s = c.groupBy("column_name").agg(F.max(diff).alias("statistic"), F.first("n").alias("n"),
                                      F.first("m").alias("m"))
-    lam = F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m"))) * F.col("statistic")
+    lam = F.sqrt(F.col("n").cast("double") * F.col("m") / (F.col("n") + F.col("m"))) * F.col("statistic")
     s = s.withColumn("p_value", kolmogorov_sf_udf(lam))
     return s.select("column_name", "statistic", "p_value",
                     (F.col("p_value") <= rules.p_threshold).alias("drifted"))
@@ -185,7 +185,7 @@ def wasserstein(counts: DataFrame, cols: DriftColumns, rules: DriftRules = Drift
     area = F.abs(F.col("baseline_count_cum") / F.col("n") - F.col("current_count_cum") / F.col("m")) * gap
     mean = F.sum(F.col("baseline_count") * F.col("value_num")) / F.first("n")
     s = c.groupBy("column_name").agg(F.sum(area).alias("distance"), mean.alias("_mean"))
-    dev = (c.join(s.select("column_name", "_mean"), "column_name")
+    dev = (c.join(F.broadcast(s.select("column_name", "_mean")), "column_name")
             .groupBy("column_name")
             .agg(F.sqrt(F.sum(F.col("baseline_count") * F.pow(F.col("value_num") - F.col("_mean"), 2))
                         / F.first("n")).alias("_std")))
@@ -198,7 +198,7 @@ def wasserstein(counts: DataFrame, cols: DriftColumns, rules: DriftRules = Drift
 def chi_square(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
     """Goodness of fit of current counts to baseline shares, for every column with both sides."""
     c = _with_shares(counts).where((F.col("n") > 0) & (F.col("m") > 0))
-    exp = F.col("baseline_count") * F.col("m") / F.col("n")
+    exp = F.col("baseline_count").cast("double") * F.col("m") / F.col("n")
     term = F.when(exp > 0, F.pow(F.col("current_count") - exp, 2) / exp).otherwise(F.lit(0.0))
     unseen = F.max(F.when((exp == 0) & (F.col("current_count") > 0), 1).otherwise(0))
     s = c.groupBy("column_name").agg(F.sum(term).alias("statistic"), (F.first("u") - 1).alias("dof"),

@@ -168,9 +168,13 @@ def test_quotas(class_counts: dict[int, int], test_fraction: float = 0.2) -> dic
 
 
 def row_key(df: DataFrame, columns: list[str] | None = None) -> F.Column:
-    """A stable key for each row: a hash of its values plus its occurrence among identical rows."""
-    columns = columns or df.columns
-    return F.xxhash64(*[F.col(_q(c)) for c in columns])
+    """A stable 256-bit key of a row's values: each with its length, so that neither nulls nor separators shift them."""
+    parts = []
+    for c in columns or df.columns:
+        value = F.unix_micros(_q(c)) if df.schema[c].dataType.typeName() == "timestamp" else F.col(_q(c))
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(*parts), 256)
 
 
 def with_row_keys(df: DataFrame, name: str = "row_key") -> DataFrame:
@@ -182,7 +186,7 @@ def with_row_keys(df: DataFrame, name: str = "row_key") -> DataFrame:
     from pyspark.sql.window import Window
     h = row_key(df)
     keyed = df.withColumn("_h", h)
-    w = Window.partitionBy("_h", *[F.col(_q(c)) for c in df.columns]).orderBy(F.lit(1))
+    w = Window.partitionBy("_h").orderBy(F.lit(1))
     keyed = keyed.withColumn("_occ", F.row_number().over(w))
     return keyed.withColumn(name, F.sha2(F.concat_ws(":", F.col("_h").cast("string"),
                                                       F.col("_occ").cast("string")), 256)).drop("_h", "_occ")

@@ -8,6 +8,7 @@ partition values.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def batch_as_warehouse_rows(parsed: ParsedFiles, key: str, warehouse_schema: T.S
     exprs = []
     for f in warehouse_schema.fields:
         if f.name in position:
-            text = F.col("values")[position[f.name]]
+            text = F.get("values", F.lit(position[f.name]))
             if isinstance(f.dataType, T.TimestampType):
                 v = parse_utc_timestamp(text)
             elif isinstance(f.dataType, T.StringType):
@@ -99,10 +100,10 @@ def batch_as_warehouse_rows(parsed: ParsedFiles, key: str, warehouse_schema: T.S
     return nan_to_null(acc.select(*exprs))
 
 
-def load_batch(spark: SparkSession, rows: DataFrame, store: str) -> None:
-    """Append a load to the load store; a rerun of the same file and date replaces it."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("execution_date", "source_file").parquet(store))
+def load_batch(spark: SparkSession, rows: DataFrame, store: str, key: str, date: str) -> None:
+    """Append a load to the load store; a rerun of the same file and date replaces it, also with no rows."""
+    folder = f"{store}/execution_date={date}/source_file={quote(key, safe='')}"
+    rows.drop("execution_date", "source_file").write.mode("overwrite").parquet(folder)
 
 
 def warehouse_with_loads(spark: SparkSession, base: DataFrame, store: str | None) -> DataFrame:
@@ -112,7 +113,7 @@ def warehouse_with_loads(spark: SparkSession, base: DataFrame, store: str | None
                          F.lit(None).cast("string").alias("triggered_by"))
     if store is None:
         return tagged
-    loads = spark.read.parquet(store)
+    loads = spark.read.schema(tagged.schema).parquet(store)  # a load may have no rows to infer types from
     return tagged.unionByName(loads.select(*tagged.columns))
 
 

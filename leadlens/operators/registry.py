@@ -59,16 +59,6 @@ def best_by_auc(registry: DataFrame) -> DataFrame:
                 .select("model_id", "model_path", "training_date", auc.alias("auc")))
 
 
-def append_version(spark: SparkSession, path: str, model_id: int, model_path: str, training_date: str,
-                   metrics: dict | None, triggered_by: str | None = "manual",
-                   recorded_at: dt.datetime | None = None) -> None:
-    """Append one version record to a registry stored as Parquet at ``path``."""
-    recorded_at = recorded_at or dt.datetime.now(dt.timezone.utc)
-    row = (model_id, model_path, training_date,
-           None if metrics is None else tuple(metrics.get(m) for m in METRICS), triggered_by, recorded_at)
-    spark.createDataFrame([row], REGISTRY_SCHEMA).write.mode("append").parquet(path)
-
-
 def write_version(spark: SparkSession, path: str, model_id: int, model_path: str, training_date: str,
                   metrics: dict | None, triggered_by: str | None = "manual",
                   recorded_at: dt.datetime | None = None) -> None:

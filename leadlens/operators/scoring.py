@@ -10,6 +10,7 @@ codegen with no join and no shuffle.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,6 @@ from leadlens.functions import presets as P
 from leadlens.operators.cleaning import clean_full
 
 INTERCEPT = "(intercept)"
-# Coefficient rows compiled into one expression; larger models need a join-based scorer.
-MAX_INLINE_COEFFICIENTS = 20_000
 
 
 @dataclass
@@ -45,11 +44,12 @@ class LinearModel:
             if feature not in df.columns:
                 return F.lit(0.0)
             value = F.col(feature)
-        out = None
-        for level, w in self.levels.get(feature, {}).items():
-            cond = value == F.lit(level)
-            out = F.when(cond, F.lit(w)) if out is None else out.when(cond, F.lit(w))
-        return out.otherwise(F.lit(0.0)) if out is not None else F.lit(0.0)
+        weights = self.levels.get(feature)
+        if not weights:
+            return F.lit(0.0)
+        # One constant map however many levels there are; it is parsed once, when the query is planned.
+        by_level = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
+        return F.coalesce(F.try_element_at(by_level, value), F.lit(0.0))
 
     def logit(self, df: DataFrame, overrides: dict[str, Column] | None = None) -> Column:
         """Log-odds of each row; ``overrides`` supplies categorical values by feature."""
@@ -68,9 +68,6 @@ def load_models(coefficients: DataFrame, model_ids: list[int] | None = None) ->
     if model_ids is not None:
         rows = rows.where(F.col("model_id").isin(model_ids))
     rows = rows.select("model_id", "feature", "level", "weight", "center").distinct()
-    n = rows.count()
-    if n > MAX_INLINE_COEFFICIENTS:
-        raise ValueError(f"{n} coefficient rows exceed the inline scoring limit {MAX_INLINE_COEFFICIENTS}")
     models: dict[int, LinearModel] = {}
     for r in rows.collect():
         m = models.setdefault(int(r["model_id"]), LinearModel(int(r["model_id"])))

@@ -15,7 +15,7 @@ from leadlens.operators import landing as LD
 from leadlens.operators.cleaning import clean_basic
 from leadlens.session import new_work_dir
 from leadlens.sources import landed as L
-from leadlens.sources.tables import LEADS, read_leads, read_table
+from leadlens.sources.tables import LEADS, read_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -141,11 +141,11 @@ def warehouse_load_batch(spark: SparkSession, data_dir: str, key: str | None = N
         key, default_date = _newest_incoming(spark, data_dir)
         date = date or default_date
     date = date or dt.date.today().isoformat()
-    base = read_leads(spark, data_dir)
+    base = read_table(spark, data_dir, LEADS)
     parsed = L.parse(spark, data_dir, keys=[key])
     rows = LD.batch_as_warehouse_rows(parsed, key, base.schema, date, trigger)
     store = store or new_work_dir(spark, "warehouse-loads")
-    LD.load_batch(spark, rows, store)
+    LD.load_batch(spark, rows, store, key, date)
     return LD.warehouse_with_loads(spark, base, store)
 
 

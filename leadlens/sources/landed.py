@@ -169,7 +169,7 @@ def typed_batch(spark: SparkSession, data_dir: str, key: str, *, parsed: ParsedF
     acc = parsed.accepted.where(F.col("key") == key)
     exprs = [F.col("record_no")]
     for r in cols:
-        v = F.col("values")[r["position"]]
+        v = F.get("values", F.lit(r["position"]))  # a rejected record may be shorter, and filters may move
         if r["data_type"] == "bigint":
             v = v.try_cast("bigint")
         elif r["data_type"] == "double":
