@@ -28,7 +28,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, epochs:
     if weights is None:
         weighted = counts.withColumn("weight", F.pow("n", F.lit(FLATTENING)))
     else:
-        given = docs.sparkSession.createDataFrame([*weights.items()], "source string, weight double")
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
         weighted = counts.join(given, "source")
     rows, weight = weighted.agg(F.sum("n"), F.sum("weight")).first()
     return weighted.select("source", (F.col("weight") * F.lit(epochs * (rows or 0) / (weight or 1)) / F.col("n")).alias("rate"))
