@@ -1,10 +1,10 @@
 """A run-compressed Burrows-Wheeler index of text segments, for finding long repeats.
 
-Neighbours in suffix order share the longest prefixes. Where two neighbours follow
-the same byte, that is, within a run of the transform, the suffixes one byte to the
-left share one byte more, so they say nothing new. Only the pairs at run ends are
-compared: their matches, streamed over the text, give the longest match of every
-position, at the cost of the number of runs instead of the number of bytes.
+The transform lists the byte before each position, sorted by what follows. Where it
+runs on with the same byte, the positions one byte to the left share one byte more,
+so all matches of a run are parts of matches found there. Only the ends of runs are
+therefore sorted out and compared; their matches, streamed over the text, give the
+longest match of every position. In repetitive text, runs are few.
 """
 
 from __future__ import annotations
@@ -12,71 +12,63 @@ from __future__ import annotations
 import numpy as np
 
 PACKED = 8
+#: Matches are first grouped by this many bytes; the order of the groups doesn't matter.
+GROUPED = 64
+#: Ends a segment; UTF-8 has no such byte.
+END = 255
 
 
-def packed_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eight bytes from each position as a number that sorts like them, and whether they reach the segment's end.
-
-    What would lie beyond the end counts as byte 255. ends holds each position's segment end.
-    """
-    padded = np.concatenate([data, np.zeros(PACKED, dtype=np.uint8)])
-    words = np.ndarray((len(data),), dtype=">u8", buffer=padded, strides=(1,)).astype(np.uint64)
-    left = ends - np.arange(len(data))
-    last = np.flatnonzero(left <= PACKED)
-    words[last] |= np.uint64(2**64 - 1) >> (np.uint64(8) * (left[last] - 1).astype(np.uint64))
-    return words, left <= PACKED
-
-
-def suffix_order(words: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sort the positions by all that follows; also a number for the next 8, 16, 32, ... bytes of each.
-
-    Words that reach their segment's end equal no other.
-    """
-    n = len(words)
-    order = np.argsort(words)
-    opens = np.append(True, words[order[1:]] != words[order[:-1]])[:n] | last[order]
-    ranks = np.empty(n, dtype=np.int64)
-    ranks[order] = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    levels, step = [ranks], PACKED
-    while True:
-        places = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        if not len(places):
-            return order, levels
-        some = order[places]
-        keys = ranks[some] * n + ranks[some + step]  # equal words lie inside their segments, so some + step < n
-        by_key = np.argsort(keys)
-        order[places], keys = some[by_key], keys[by_key]
-        opens[places] = np.append(True, keys[1:] != keys[:-1])
-        ranks = ranks.copy()
-        ranks[order[places]] = places[np.flatnonzero(opens[places])][np.cumsum(opens[places]) - 1]
-        levels.append(ranks)
-        step *= 2
+def mixed_groups(before: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Members of groups of two or more that don't all follow the same byte; a segment's start follows none."""
+    heads = np.flatnonzero(opens)
+    if not len(heads):
+        return np.zeros(0, dtype=bool)
+    mixed = np.maximum.reduceat(before, heads) != np.minimum.reduceat(before, heads)
+    mixed |= np.maximum.reduceat(before, heads) == END
+    size = np.diff(np.append(heads, len(before)))
+    return np.repeat(mixed & (size > 1), size)
 
 
-def long_matches(data: np.ndarray, starts: np.ndarray, least: int) -> np.ndarray:
+def long_matches(data: np.ndarray, starts: np.ndarray, least: int, prefix_hashes: np.ndarray) -> np.ndarray:
     """Mark the bytes covered by strings of `least` bytes that occur twice or more in the segments.
 
-    Segment i is data[starts[i]:starts[i + 1]] and ends with a byte that UTF-8 does not have.
+    Segment i is data[starts[i]:starts[i + 1]] and ends with END. prefix_hashes has a
+    hash of the min(least, GROUPED) bytes from each position on.
     """
-    if not len(data):
-        return np.zeros(0, dtype=bool)
-    ends = np.repeat(starts[1:], np.diff(starts))
-    order, levels = suffix_order(*packed_words(data, ends))
-    before = np.where(order > 0, data[order - 1], 255)
-    run_ends = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 255))
-    coarse = levels[min((least // PACKED).bit_length() - 1, len(levels) - 1)]
-    first, second = order[run_ends], order[run_ends + 1]
-    near = coarse[first] == coarse[second]
-    first, second = first[near], second[near]
-    shared = np.zeros(len(first), dtype=np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        a, b = first + shared, second + shared
-        shared += (levels[level][a] == levels[level][b]) * (PACKED << level)
-    for _ in range(PACKED - 1):
-        a, b = data[first + shared], data[second + shared]
-        shared += (a == b) & (a != 255)
-    long = shared >= least
+    windows = np.maximum(np.diff(starts) - least, 0)
+    at = np.arange(windows.sum()) + np.repeat(starts[:-1] - (np.cumsum(windows) - windows), windows)
+    at = at[np.argsort(prefix_hashes[at])]
+    opens = np.append(True, prefix_hashes[at[1:]] != prefix_hashes[at[:-1]])[: len(at)]
+    before = np.where(at > 0, data[at - 1], END)
+    some = mixed_groups(before, opens)
+    at, opens, before = at[some], opens[some], before[some]
+    shared = np.zeros(len(at), dtype=np.int64)  # with the position before it in the order
+    padded = np.concatenate([data, np.full(PACKED, END, dtype=np.uint8)])
+    words = np.ndarray((len(data) + 1,), dtype=">u8", buffer=padded, strides=(1,))
+    ends = starts[np.searchsorted(starts, at, side="right")] - 1
+    places, depth = np.arange(len(at)), min(least, GROUPED)
+    while len(places):
+        here = at[places]
+        left = ends[places] - here - depth
+        word = words[np.minimum(here + depth, len(data))].astype(np.uint64)
+        short = np.flatnonzero(left < PACKED)
+        word[short] |= np.uint64(2**64 - 1) >> (np.uint64(8) * np.maximum(left[short], 0).astype(np.uint64))
+        order = np.lexsort((left == PACKED, word, np.cumsum(opens[places])))  # END would come after any byte
+        at[places], before[places], ends[places] = here[order], before[places][order], ends[places][order]
+        word, left = word[order], left[order]
+        over = left <= PACKED  # the segment ends within this word, so nothing follows that could match
+        new = ~opens[places] & (np.append(True, word[1:] != word[:-1]) | over | np.append(False, over[:-1]))
+        split = np.flatnonzero(new)
+        differ = word[split] ^ word[split - 1]
+        same = np.zeros(len(split), dtype=np.int64)
+        for k in range(1, PACKED + 1):
+            same += differ >> np.uint64(64 - 8 * k) == 0
+        shared[places[split]] = depth + np.minimum(same, np.maximum(np.minimum(left[split], left[split - 1]), 0))
+        opens[places[split]] = True
+        places = places[mixed_groups(before[places], opens[places])]
+        depth += PACKED
+    ends_run = np.flatnonzero(shared >= least)
     reach = np.zeros(len(data), dtype=np.int64)
-    for samples in (first[long], second[long]):
-        np.maximum.at(reach, samples, samples + shared[long])
+    for samples in (at[ends_run], at[ends_run - 1]):
+        np.maximum.at(reach, samples, samples + shared[ends_run])
     return np.maximum.accumulate(reach) > np.arange(len(data))

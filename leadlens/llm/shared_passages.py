@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.run_index import long_matches
+from leadlens.llm.run_index import GROUPED, long_matches
 from leadlens.llm.text_arrays import TextBlock, mix, span_hashes, text_blocks
 from leadlens.session import reliable_checkpoint
 from leadlens.sources.tables import read_table
@@ -159,7 +159,8 @@ def indexed_repeats(held: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(parts).combine_chunks()
         ends = [bytes(s.as_buffer()) + b"\xff" for s in table["segment"].chunk(0)]
         starts = np.concatenate([[0], np.cumsum([len(s) for s in ends])])
-        marked = long_matches(np.frombuffer(b"".join(ends), dtype=np.uint8), starts, LEAST_BYTES)
+        data = np.frombuffer(b"".join(ends), dtype=np.uint8)
+        marked = long_matches(data, starts, LEAST_BYTES, string_hashes(data, GROUPED))
         marked[starts[1:] - 1] = False
         turns = np.flatnonzero(np.diff(marked, prepend=False, append=False))
         opens, closes = turns[::2], turns[1::2]
