@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.run_index import GROUPED, long_matches
+from leadlens.llm.tables import stored
 from leadlens.llm.text_arrays import TextBlock, mix, span_hashes, text_blocks
-from leadlens.session import reliable_checkpoint
 from leadlens.sources.tables import read_table
 
 LEAST_BYTES = 400
@@ -201,13 +201,15 @@ def counted_repeats(held: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """All spans that strings of LEAST_BYTES bytes with another occurrence cover; spans may overlap."""
-    pieces = reliable_checkpoint(cut(texts))
+    pieces = stored(cut(texts), "stretches")
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"))
-    alive = reliable_checkpoint(pieces.join(shared.where("n > 1 OR periodic").select("anchor"), "anchor", "left_semi"))
-    kinds = reliable_checkpoint(
+    repeated = shared.where("n > 1 OR periodic").select("anchor")
+    alive = stored(pieces.join(repeated, "anchor", "left_semi"), "shared-stretches")
+    kinds = stored(
         alive.groupBy("anchor", "contents").agg(
             F.count("*").alias("copies"), F.min(F.struct("id", "version", "first", "windows", "periodic")).alias("one")
-        )
+        ),
+        "different-stretches",
     )
     copied = kinds.where("copies > 1").select("anchor", "contents")
     whole = alive.join(copied, ["anchor", "contents"], "left_semi").selectExpr(
@@ -218,7 +220,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     unclear = unclear.where("copies = 1 AND (kinds > 1 OR periodic)").selectExpr("anchor", f"kinds > {MOST_STRETCHES} AS crowded")
     wanted = kinds.join(unclear, "anchor").select("one.*", "anchor", "crowded")
-    held = reliable_checkpoint(segments(texts, wanted))
+    held = stored(segments(texts, wanted), "segments")
     found = indexed_repeats(held.where("NOT crowded")).union(counted_repeats(held.where("crowded")))
     return whole.union(found)
 
@@ -254,7 +256,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text")).select("id", "version", "text")
-    known = texts.where(F.col("id").isNotNull())
     spans = repeated_spans(texts).groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     spans = spans.selectExpr("id AS _id", "version AS _version", "spans")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
