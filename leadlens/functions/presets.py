@@ -119,3 +119,10 @@ WAREHOUSE_COLUMNS = [
     "asymmetrique_activity_score", "asymmetrique_profile_score", "last_notable_activity",
     "sales_notes", "created_at", "updated_at",
 ]
+
+# Types of the numeric warehouse columns; created_at and updated_at are timestamps, the rest is text.
+NUMERIC_TYPES = {
+    "lead_number": "bigint", "converted": "bigint", "total_visits": "double",
+    "total_time_spent_on_website": "bigint", "page_views_per_visit": "double",
+    "asymmetrique_activity_score": "double", "asymmetrique_profile_score": "double",
+}

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
-from leadlens.sources.landed import ParsedFiles
+from leadlens.sources.landed import ParsedFiles, records_as_columns
 from leadlens.sources.tables import nan_to_null
 
 
@@ -45,6 +45,18 @@ def parse_utc_timestamp(text) -> F.Column:
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
+def batch_date() -> F.Column:
+    """The date of a listed object: its folder under ``processed/``, else its UTC modification day."""
+    return (F.when(F.col("key").startswith("processed/"), F.split("key", "/")[1].try_cast("date"))
+             .otherwise(utc_date_of(F.col("last_modified"))))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def archive_batch(spark: SparkSession, line_rows: DataFrame, source_key: str, date: str,
                   store: str) -> DataFrame:
     """Copy a batch's lines to ``processed/<date>/<file name>`` in the archive store.
@@ -100,6 +112,16 @@ def batch_as_warehouse_rows(parsed: ParsedFiles, key: str, warehouse_schema: T.S
     return nan_to_null(acc.select(*exprs))
 
 
+def landed_lead_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted records of any files as typed lead columns, with ``key``, ``record_no`` and ``campaign_code``.
+
+    Conversion is that of :func:`batch_as_warehouse_rows`, looked up in each record's own header.
+    """
+    wide = records_as_columns(accepted, [*P.WAREHOUSE_COLUMNS[:-1], "campaign_code"])
+    typed = {c: F.col(c).try_cast(kind) for c, kind in P.NUMERIC_TYPES.items()}
+    return nan_to_null(wide.withColumns(typed | {"created_at": parse_utc_timestamp(F.col("created_at"))}))
+
+
 def load_batch(spark: SparkSession, rows: DataFrame, store: str, key: str, date: str) -> None:
     """Append a load to the load store; a rerun of the same file and date replaces it, also with no rows."""
     folder = f"{store}/execution_date={date}/source_file={quote(key, safe='')}"

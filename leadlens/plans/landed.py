@@ -98,11 +98,8 @@ def latest_batch_scan(spark: SparkSession, data_dir: str, date: str | None = Non
 def landed_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, accepted records and the latest file per landed prefix and batch date."""
     listing = L.csv_keys(L.files(spark, data_dir))
-    folder_date = F.split("key", "/")[1].try_cast("date")
-    batch_date = F.when(F.col("key").startswith("processed/"), folder_date) \
-                  .otherwise(LD.utc_date_of(F.col("last_modified")))
     listing = listing.select("key", "last_modified", "size_bytes",
-                             F.substring_index("key", "/", 1).alias("prefix"), batch_date.alias("batch_date"))
+                             F.substring_index("key", "/", 1).alias("prefix"), LD.batch_date().alias("batch_date"))
     records = (L.parse(spark, data_dir).accepted.groupBy("key")
                 .agg(F.count(F.lit(1)).alias("n")))
     joined = listing.join(records, "key", "left")

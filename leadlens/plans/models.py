@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from leadlens.operators import evaluation as E
 from leadlens.operators import registry as R
 from leadlens.operators import scoring as S
+from leadlens.operators.scan import running_sums
 from leadlens.plans.cleaning import CLEAN_LEADS_FULL_SQL, FLAG_COLUMNS, ORDINAL_COLUMNS
+from leadlens.plans.versions import lead_versions
 from leadlens.sources.tables import LEADS, MODEL_COEFFICIENTS, MODEL_REGISTRY, read_table
 from leadlens.session import reliable_checkpoint
 
@@ -114,6 +117,28 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.best_by_auc(read_table(spark, data_dir, MODEL_REGISTRY))
 
 
+def conversion_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and conversions in each best-scored tenth of the leads, per published model.
+
+    Each lead counts once, in its latest version. Places come from distributed
+    running counts, so no model's ranking passes through one task.
+    """
+    models = S.load_models(read_table(spark, data_dir, MODEL_COEFFICIENTS))
+    leads = lead_versions(spark, data_dir).where(F.col("converted").isNotNull())
+    scored = S.score_many(leads, models, ["lead_number", "prospect_id", "converted"])
+    placed = scored.select("model_id", "converted", "probability", F.lit(1).alias("place"), F.struct(
+        (-F.round("probability", 9)).alias("worse"), "lead_number", "prospect_id").alias("order"))
+    placed = running_sums(placed, ["model_id"], "order", ["place"])
+    sizes = placed.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"))
+    tenth = F.expr("(10 * place_cum + n - 1) div n").cast("int")
+    tenths = (placed.join(F.broadcast(sizes), "model_id").groupBy("model_id", tenth.alias("tenth"))
+                    .agg(F.count(F.lit(1)).alias("leads"), F.count_if(F.col("converted") == 1).alias("conversions"),
+                         F.min("probability").alias("min_probability")))
+    model = Window.partitionBy("model_id")  # at most ten rows each
+    so_far = F.sum("conversions").over(model.orderBy("tenth").rowsBetween(Window.unboundedPreceding, 0))
+    return tenths.withColumn("captured", F.try_divide(so_far.cast("double"), F.sum("conversions").over(model)))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements for the default model (smallest id): cleaning as in the
 # offline recipe, lead source bucketed to the model's levels, and the log-odds
