@@ -57,6 +57,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small named file, replacing it if it exists, on whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def archive_batch(spark: SparkSession, line_rows: DataFrame, source_key: str, date: str,
                   store: str) -> DataFrame:
     """Copy a batch's lines to ``processed/<date>/<file name>`` in the archive store.

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
+from leadlens.operators import evaluation as E
 from leadlens.operators import features as FT
 from leadlens.operators import training as TR
 from leadlens.operators.cleaning import LeadCleaner
+from leadlens.operators.landing import utc_date_of
+from leadlens.plans.versions import lead_versions
 from leadlens.session import new_work_dir, reliable_checkpoint
 from leadlens.sources.tables import LEADS, read_table
 
@@ -88,16 +90,15 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
                        F.count_if(~F.col("is_test")).alias("train_rows")))
 
 
+def fit_on_all_leads(leads: DataFrame) -> TR.ConversionModel:
+    """The penalized logistic model of all labeled ``leads``."""
+    # A tight tolerance: the weights must sit at the objective's minimum, not near it.
+    return TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()), leads, max_iter=2000, tol=1e-12)
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalized logistic regression on all labeled cleaned leads: one weight per slot, intercept at -1."""
-    leads = read_table(spark, data_dir, LEADS)
-    cleaned = LeadCleaner.fit(leads).transform(leads).where(F.col(P.LABEL).isNotNull())
-    layout = FT.fit_layout(cleaned, label=P.LABEL)
-    vec = layout.transform(cleaned).select(FT.FEATURES, F.col(P.LABEL).cast("double").alias(TR.LABEL))
-    vec = reliable_checkpoint(vec)
-    n = vec.count()
-    # A tight tolerance: the weights must sit at the objective's minimum, not near it.
-    model = TR.logistic(n, max_iter=2000, tol=1e-12).fit(vec)
+    model = fit_on_all_leads(read_table(spark, data_dir, LEADS)).pipeline.stages[-1]
     weights = [(i, float(w)) for i, w in enumerate(model.coefficients.toArray())] + [(-1, float(model.intercept))]
     return spark.createDataFrame(weights, "slot int, weight double")
 
@@ -145,7 +146,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, store: str | None
                   ("boosted_trees", TR.boosted_trees())]
     store = store or new_work_dir(spark, "models")
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    rows, fitted = [], []
+    rows, fitted, metrics = [], [], []
     for pos, (name, est) in enumerate(candidates, start=1):
         model = est.fit(train_v)
         m = TR.holdout_metrics(model.transform(test_v))
@@ -153,23 +154,56 @@ def train_and_select_model(spark: SparkSession, data_dir: str, store: str | None
                    {p.name: v for p, v in est.extractParamMap().items()}, m)
         rows.append((name, pos, m["accuracy"], m["auc"]))
         fitted.append(model)
+        metrics.append(m)
     best = max(range(3), key=lambda i: (rows[i][3] if rows[i][3] is not None else -1.0, -i))
-    full = PipelineModel(stages=[_cleaning_stage(cleaner), *layout.model.stages, fitted[best]])
+    full = PipelineModel(stages=[*layout.model.stages, fitted[best]])
     TR.publish(spark, full, store, training_date or dt.date.today().isoformat(),
-               {"accuracy": rows[best][2], "auc": rows[best][3], "f1_score": None}, "manual")
+               metrics[best], "manual", cleaner=cleaner)
     return spark.createDataFrame([(n, p, a, u, i == best) for i, (n, p, a, u) in enumerate(rows)],
                                  "model_name string, position int, accuracy double, auc double, is_best boolean")
 
 
-def _cleaning_stage(cleaner: LeadCleaner) -> SQLTransformer:
-    """The fitted offline recipe as a saveable SQL stage over normalized warehouse rows."""
-    from leadlens.plans.cleaning import _sql_recode
-    kept = ", ".join("'" + s.replace("'", "\\'") + "'" for s in cleaner.top_sources) or "NULL"
-    src = ("CASE WHEN lower(" + _sql_recode("lead_source", P.LEAD_SOURCE_RECODES) + ") LIKE '%blog%' "
-           "THEN 'Referral Sites' ELSE " + _sql_recode("lead_source", P.LEAD_SOURCE_RECODES) + " END")
-    stmt = (f"SELECT * REPLACE (CASE WHEN ({src}) IN ({kept}) THEN ({src}) ELSE 'Other' END AS lead_source) "
-            "FROM __THIS__")
-    return SQLTransformer(statement=stmt)
+def retraining_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 1, 1),
+                        last: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
+    """Test AUC per month of a model fitted once on the ``first`` month and of one refitted
+    on all months before, each lead taken in its latest version.
+
+    An AUC is null when its training or test rows lack a class.
+    """
+    month = F.trunc(utc_date_of(F.col("created_at")), "month")
+    leads = lead_versions(spark, data_dir).where(F.col(P.LABEL).isNotNull()).withColumn("_month", month)
+    leads = reliable_checkpoint(leads.where(F.col("_month").between(first, last)))
+    per_month = {r["_month"]: r for r in leads.groupBy("_month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(P.LABEL).alias("converted")).collect()}
+    months = [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1)
+              for i in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+
+    def size(chosen):
+        found = [per_month[m] for m in chosen if m in per_month]
+        n, converted = sum(r["n"] for r in found), sum(r["converted"] for r in found)
+        return n, 0 < converted < n
+
+    def fit(until):
+        rows, both_classes = size([m for m in months if m < until])
+        train = leads.where(F.col("_month") < until).drop("_month")
+        return rows, TR.ConversionModel.fit(train) if both_classes else None
+
+    fixed_rows, fixed = fit(months[1])
+    out = []
+    for tested in months[1:]:
+        rows, model = (fixed_rows, fixed) if tested == months[1] else fit(tested)
+        n, both_classes = size([tested])
+        test = leads.where(F.col("_month") == tested).drop("_month")
+        fixed_auc = _auc(fixed, test) if fixed and both_classes else None
+        auc = fixed_auc if model is fixed else _auc(model, test) if model and both_classes else None
+        out.append((tested, n, fixed_rows, rows, fixed_auc, auc))
+    return spark.createDataFrame(out, "month date, test_rows bigint, fixed_rows bigint, retrained_rows bigint, "
+                                      "fixed_auc double, retrained_auc double")
+
+
+def _auc(model: TR.ConversionModel, test: DataFrame) -> float:
+    scored = model.score(test).select(F.lit(1).alias("g"), F.col(P.LABEL).alias("label"), F.col("p1").alias("probability"))
+    return E.roc_auc(scored, ["g"]).first()["auc"]
 
 
 # --------------------------------------------------------------------------- reference SQL

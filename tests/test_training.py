@@ -14,6 +14,7 @@ from leadlens.operators import features as FT
 from leadlens.operators import training as TR
 from leadlens.operators.cleaning import LeadCleaner
 from leadlens.plans import batches, training
+from leadlens.sources import landed as L
 
 
 @given(st.dictionaries(st.integers(0, 3), st.integers(1, 500), min_size=1, max_size=4))
@@ -77,7 +78,6 @@ def test_published_model_scores_the_same_after_loading(spark, sf001, tmp_path):
         assert 0.0 <= m <= 1.0
     model = TR.latest_model(spark, store)
     again = PipelineModel.load(f"{store}/{out.model_path}")
-    from leadlens.sources import landed as L
     key = L.latest_batch_key(L.files(spark, sf001), str(out.training_date), "fallback")
     typed = L.typed_batch(spark, sf001, key)
     from leadlens.operators.cleaning import clean_basic
@@ -85,3 +85,39 @@ def test_published_model_scores_the_same_after_loading(spark, sf001, tmp_path):
     a = [r.probability[1] for r in model.transform(data).select("probability").collect()]
     b = [r.probability[1] for r in again.transform(data).select("probability").collect()]
     assert a == pytest.approx(b)
+
+
+def test_uploads_scored_with_the_published_model(spark, sf0001, tmp_path):
+    scored = {(r.key, r.record_no): r for r in
+              batches.score_with_trained_model(spark, sf0001, str(tmp_path / "models")).collect()}
+    uploads = L.parse(spark, sf0001, prefix="uploads/").accepted
+    assert scored.keys() == {(r.key, r.record_no) for r in uploads.select("key", "record_no").collect()}
+    assert all(r.prediction == int(r.probability >= 0.5) for r in scored.values())
+
+    leads = spark.read.parquet(f"{sf0001}/leads.parquet")
+    fitted = training.fit_on_all_leads(leads)
+    loaded = TR.ConversionModel.load_latest(spark, str(tmp_path / "models"))
+    assert loaded.cleaner == fitted.cleaner
+    few = leads.orderBy("lead_number", "updated_at").limit(50)
+    want, got = ([r.p1 for r in m.score(few).select("p1").collect()] for m in (fitted, loaded))
+    assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_missing_feature_takes_its_fill_value(spark, sf0001):
+    leads = spark.read.parquet(f"{sf0001}/leads.parquet")
+    model = TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()), max_iter=50)
+    columns = F.array(*[F.lit(c) for c in leads.columns if c not in ("do_not_email", "lead_source")])
+    without = leads.limit(20).withColumns({"do_not_email": F.lit(None).cast("string"),
+                                           "lead_source": F.lit(None).cast("string"), "_columns": columns})
+    cleaned = FT.fit_layout(model.cleaner.transform(leads.where(F.col(P.LABEL).isNotNull())), label=P.LABEL)
+    row = model.score(without, "_columns").select("__num_do_not_email", "__cat_lead_source").distinct().collect()
+    assert [tuple(r) for r in row] == [(pytest.approx(cleaned.means["do_not_email"]), cleaned.modes["lead_source"])]
+
+
+def test_backtest_months(spark, sf0001):
+    rows = training.retraining_backtest(spark, sf0001).orderBy("month").collect()
+    assert [r.month.month for r in rows] == [2, 3, 4, 5, 6]
+    assert rows[0].fixed_auc == rows[0].retrained_auc
+    for before, r in zip(rows, rows[1:]):
+        assert r.retrained_rows == before.retrained_rows + before.test_rows
+        assert r.fixed_rows == rows[0].fixed_rows
