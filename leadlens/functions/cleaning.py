@@ -86,14 +86,6 @@ def align_common_columns(reference: DataFrame, current: DataFrame) -> tuple[Data
     return reference.select(*cols), current.select(*cols)
 
 
-def display_columns(columns: list[str], display: Iterable[str] = P.DISPLAY_COLUMNS) -> tuple[bool, list[str]]:
-    """The columns shown for a scored table: the display set if all present, else all."""
-    display = list(display)
-    if all(d in columns for d in display):
-        return True, display
-    return False, list(columns)
-
-
 # --------------------------------------------------------------------------- value rules
 
 def yes_no_flag(c: Column) -> Column:
@@ -101,14 +93,6 @@ def yes_no_flag(c: Column) -> Column:
     return F.when(c == F.lit("Yes"), F.lit(1)).otherwise(F.lit(0))
 
 
-def encode_flags(df: DataFrame, columns: Iterable[str], *, strict: bool = False) -> DataFrame:
-    columns = list(columns)
-    present = [c for c in columns if c in df.columns]
-    if strict and len(present) != len(columns):
-        raise ValueError(f"flag columns are missing: {sorted(set(columns) - set(present))}")
-    return df.withColumns({c: yes_no_flag(F.col(f"`{c}`")) for c in present})
-
-
 def ordinal_prefix(c: Column, *, strict: bool = False,
                    ranks: Mapping[str, float] = P.ORDINAL_PREFIX_RANKS) -> Column:
     """Rank from the text before the first ``.``: mapped prefixes, else the number itself.
@@ -160,10 +144,6 @@ def cleaned_lead_source(c: Column) -> Column:
     return recode_by_substring(recode(c, P.LEAD_SOURCE_RECODES))
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
@@ -43,18 +42,6 @@ def top_values(df: DataFrame, column: str, k: int) -> list[str]:
     return [r[0] for r in rows]
 
 
-def top_value_ranks(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Every distinct value with its count and rank (1..k for kept values, else NULL)."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    ranked = (counts.where(F.col(column).isNotNull())
-                    .orderBy(F.desc("rows"), F.asc(column)).limit(k)
-                    .withColumn("rank", F.row_number().over(
-                        Window.orderBy(F.desc("rows"), F.asc(column))).cast("int"))
-                    .select(column, "rank"))
-    return counts.join(F.broadcast(ranked), on=[counts[column].eqNullSafe(ranked[column])], how="left") \
-                 .select(counts[column].alias(column), "rank", "rows")
-
-
 @dataclass
 class LeadCleaner:
     """Fitted state of the offline recipe: the kept lead sources."""

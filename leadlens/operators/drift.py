@@ -117,14 +117,6 @@ def value_counts(pair: DataFrame, cols: DriftColumns, side_col: str = "_side") -
                   F.count_if(F.col("_s") == 1).alias("current_count")))
 
 
-def pair_frames(baseline: DataFrame, current: DataFrame, columns: list[str],
-                side_col: str = "_side") -> DataFrame:
-    """Stack two tables into one with a side marker (0 baseline, 1 current)."""
-    sel = [F.col(f"`{c}`") for c in columns]
-    return (baseline.select(*sel, F.lit(0).alias(side_col))
-                    .unionByName(current.select(*sel, F.lit(1).alias(side_col)), allowMissingColumns=True))
-
-
 def column_stats(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
     """Per compared column: kind, n, m, u and the selected test (NULL when a side is empty)."""
     spark = counts.sparkSession
