@@ -6,6 +6,7 @@ on, 4/3 of them on average, so sets of similarity 3/4 stay together in one branc
 average at any depth while others part quickly. Documents that meet in a small node
 are all compared, those of a large one with one of them, and independent trees
 repeat this until few similar pairs are missed. Every link is confirmed on full sets.
+Large nodes whose documents then lie in several groups are branched on.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from leadlens.sources.tables import read_table
 SHINGLE_WORDS = 5
 LEAST_SHARE = (3, 4)
 COORDINATES, TREES, DEPTH = 64, 10, 4
+#: Large nodes are branched on so many times, by DEPTH levels each.
+MORE_BRANCHINGS = 4
+#: Sets that share fewer minwise values have a similarity of 3/4 about once in a million times.
+LEAST_COMMON_MINIMA = 32
 SMALL_NODE = 16
 PAIRS_AT_ONCE = 256
 
@@ -59,10 +64,14 @@ def distinct_per_text(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
     return hashes[new], np.searchsorted(text[new], np.arange(len(starts)))
 
 
-def tree_nodes(minima: np.ndarray) -> np.ndarray:
-    """The nodes at the trees' last level that each row of minwise values reaches: row and node."""
+def tree_nodes(minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that each row of minwise values reaches after DEPTH levels of all trees: row and node."""
     row = np.repeat(np.arange(len(minima)), TREES)
-    node = np.tile(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(minima))
+    return branch(minima, row, np.tile(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(minima)))
+
+
+def branch(minima: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Follow rows of minwise values from their nodes down by DEPTH levels: row and node."""
     for level in range(DEPTH):
         chosen = mix(node + np.uint64(level))
         second = np.flatnonzero((chosen >> np.uint64(40)) % np.uint64(3) == 0)
@@ -70,12 +79,12 @@ def tree_nodes(minima: np.ndarray) -> np.ndarray:
         other = (where[second] + 1 + ((chosen[second] >> np.uint64(20)) % np.uint64(COORDINATES - 1)).astype(np.int64)) % COORDINATES
         row, node = np.concatenate([row, row[second]]), np.concatenate([node, node[second]])
         where = np.concatenate([where, other])
-        node = mix(node ^ mix(minima[row, where] + where.astype(np.uint64)))
+        node = mix(node ^ mix(minima[row, where] + (where.astype(np.uint64) << np.uint64(16))))
     return row, node
 
 
 def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, n_shingles, contents (equal for equal sets only) and the tree nodes of every document."""
+    """id, n_shingles, contents (equal for equal sets only), minwise values and tree nodes of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,12 +95,14 @@ def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 filled = np.flatnonzero(size)
                 contents, nodes = np.zeros((len(block), 2), dtype=np.uint64), np.zeros(0, dtype=np.uint64)
                 node_starts = np.zeros(len(block) + 1, dtype=np.int32)
+                kept_minima = np.zeros((len(block), COORDINATES), dtype="<u2")
                 if len(filled):
                     heads = starts[:-1][filled]
                     contents[filled, 0] = np.add.reduceat(mix(sets), heads)
                     contents[filled, 1] = np.add.reduceat(mix(sets ^ seeds[0]), heads)
                     minima = np.stack([np.minimum.reduceat(mix_once(sets, s), heads) for s in seeds], axis=1)
-                    row, node = tree_nodes(minima)
+                    kept_minima[filled] = minima & np.uint64(0xFFFF)
+                    row, node = tree_nodes(kept_minima)
                     order = np.argsort(row, kind="stable")
                     nodes = node[order]
                     node_starts = np.searchsorted(filled[row[order]], np.arange(len(block) + 1)).astype(np.int32)
@@ -99,14 +110,15 @@ def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     batch.column(0).slice(block.first_row, len(block)),
                     pa.array(size, pa.int64()),
                     pa.array([c.tobytes() for c in contents], pa.binary()),
+                    pa.array([m.tobytes() for m in kept_minima], pa.binary()),
                     pa.ListArray.from_arrays(node_starts, nodes.view(np.int64)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["id", "n_shingles", "contents", "nodes"]
+    names = ["id", "n_shingles", "contents", "minima", "nodes"]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {id_type}, n_shingles long, contents binary, nodes array<long>")
+    return texts.mapInArrow(describe, f"id {id_type}, n_shingles long, contents binary, minima binary, nodes array<long>")
 
 
 def mix_once(values: np.ndarray, seed: np.uint64) -> np.ndarray:
@@ -115,19 +127,73 @@ def mix_once(values: np.ndarray, seed: np.uint64) -> np.ndarray:
     return product ^ (product >> np.uint64(32))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a node: a, b with b < a."""
+def shared_nodes(classes: DataFrame) -> DataFrame:
+    """class and node of all classes that meet others in a node, with the node's size n and least class, its hub."""
     nodes = classes.select("class", F.explode("nodes").alias("node")).distinct()
     groups = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("class").alias("hub")).where("n > 1")
-    members = nodes.join(groups, "node")
-    to_hub = members.where("class <> hub").selectExpr("class AS a", "hub AS b")
-    small = members.where(f"n BETWEEN 3 AND {SMALL_NODE} AND class <> hub").groupBy("node").agg(
+    return nodes.join(groups, "node")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs a, b of classes, b the smaller one: all of each small node, and each class of any node with the hub."""
+    to_hub = members.where("class <> hub").selectExpr("greatest(class, hub) AS a", "least(class, hub) AS b")
+    small = members.where(f"n BETWEEN 3 AND {SMALL_NODE}").groupBy("node").agg(
         F.sort_array(F.collect_list("class")).alias("all")
     )
     pairs = small.selectExpr("posexplode(all) AS (i, b)", "all").selectExpr("explode(slice(all, i + 2, size(all))) AS a", "b")
     return to_hub.union(pairs).distinct()
 
 
+def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the component of each class; one without links is its own."""
+    found = rows.join(groups.withColumnRenamed("id", "class"), "class", "left")
+    return found.withColumn("component", F.coalesce("component", "class"))
+
+
+def pairs_across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """More candidate pairs a, b, from large nodes whose classes lie in several groups.
+
+    Such nodes are branched on. A node that stays large has a hub from the group with
+    the highest name, which is mostly a small one, so that its other groups meet it.
+    Only pairs of different groups with enough common minwise values come back.
+    """
+    id_type = classes.schema["class"].dataType.simpleString()
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            minima = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype="<u2").reshape(-1, COORDINATES)
+            node = batch.column(3).to_numpy().view(np.uint64)
+            row, node = branch(minima, np.arange(len(minima)), node)
+            columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(node.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "component", "node"])
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype="<u2") for k in (2, 3))
+            common = (one == other).reshape(-1, COORDINATES).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(common >= LEAST_COMMON_MINIMA))
+
+    members = with_component(members.where(f"n > {SMALL_NODE}").select("class", "node"), groups)
+    minima, found = classes.select("class", "minima"), None
+    for _ in range(MORE_BRANCHINGS):
+        mixed = members.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+        members = members.join(mixed.where(f"n > {SMALL_NODE} AND least <> most").select("node"), "node")
+        below = members.join(minima, "class").select("class", "component", "minima", "node")
+        below = below.mapInArrow(descend, f"class {id_type}, component {id_type}, node long").distinct()
+        hubs = below.groupBy("node").agg(
+            F.count("*").alias("n"), F.min("component").alias("least"), F.max(F.struct("component", "class")).alias("top")
+        )
+        hubs = hubs.where("least <> top.component").selectExpr("node", "n", "top.class AS hub")
+        members = reliable_checkpoint(below.join(hubs, "node"))
+        pairs = candidate_pairs(members)
+        found = pairs if found is None else found.union(pairs)
+        members = members.select("class", "component", "node")
+    sides = [with_component(minima, groups).toDF("class", "minima", "component").selectExpr(
+        f"class AS {side}", f"minima AS {side}_minima", f"component AS {side}_component") for side in "ab"]
+    pairs = found.distinct().join(sides[0], "a").join(sides[1], "b").where("a_component <> b_component")
+    return pairs.select("a", "b", "a_minima", "b_minima").mapInArrow(alike, f"a {id_type}, b {id_type}")
+
+
 def confirmed_links(pairs: DataFrame) -> DataFrame:
     """The pairs a, b whose texts a_text and b_text have similar enough sets."""
 
@@ -153,6 +219,14 @@ def confirmed_links(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
+def links_among(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidate pairs a, b whose texts (id, text) are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = texts.join(wanted, "id", "left_semi")
+    both = pairs.join(texts.selectExpr("id AS a", "text AS a_text"), "a").join(texts.selectExpr("id AS b", "text AS b_text"), "b")
+    return confirmed_links(both)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near-duplicates of every whole text: id_col, n_shingles, component_id and kept.
 
@@ -164,22 +238,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     summary = reliable_checkpoint(summarize(docs, id_col, text_col))
     filled = summary.where("n_shingles > 0 AND id IS NOT NULL")
     classes = reliable_checkpoint(
-        filled.groupBy("contents").agg(F.min(F.struct("id", "nodes")).alias("one")).selectExpr(
-            "contents", "one.id AS class", "one.nodes AS nodes"
+        filled.groupBy("contents").agg(F.min(F.struct("id", "minima", "nodes")).alias("one")).selectExpr(
+            "contents", "one.id AS class", "one.minima AS minima", "one.nodes AS nodes"
         )
     )
-    pairs = reliable_checkpoint(candidate_pairs(classes))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
-    texts = texts.where("text IS NOT NULL")
-    both = pairs.join(texts.selectExpr("id AS a", "text AS a_text"), "a").join(texts.selectExpr("id AS b", "text AS b_text"), "b")
-    groups = connected_components(confirmed_links(both))
+    members = reliable_checkpoint(shared_nodes(classes))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    groups = connected_components(links_among(reliable_checkpoint(candidate_pairs(members)), texts))
+    more = links_among(reliable_checkpoint(pairs_across_groups(members, classes, groups)), texts)
+    groups = connected_components(groups.toDF("a", "b").union(more))
     named = classes.join(groups, F.col("class") == F.col("id"), "left").select(
         "contents", F.coalesce("component", "class").alias("component")
     )
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return (
-        summary.drop("nodes")
+        summary.drop("nodes", "minima")
         .join(named, "contents", "left")
         .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
