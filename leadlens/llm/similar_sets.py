@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 LEAST_SHARE = (3, 4)
 COORDINATES, TREES, DEPTH = 64, 10, 4
 #: Large nodes are branched on so many times, by DEPTH levels each.
-MORE_BRANCHINGS = 4
+MORE_BRANCHINGS = 2
 #: Sets that share fewer minwise values have a similarity of 3/4 about once in a million times.
 LEAST_COMMON_MINIMA = 32
 SMALL_NODE = 16
@@ -102,7 +102,7 @@ def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     contents[filled, 1] = np.add.reduceat(mix(sets ^ seeds[0]), heads)
                     minima = np.stack([np.minimum.reduceat(mix_once(sets, s), heads) for s in seeds], axis=1)
                     kept_minima[filled] = minima & np.uint64(0xFFFF)
-                    row, node = tree_nodes(kept_minima)
+                    row, node = tree_nodes(kept_minima[filled])
                     order = np.argsort(row, kind="stable")
                     nodes = node[order]
                     node_starts = np.searchsorted(filled[row[order]], np.arange(len(block) + 1)).astype(np.int32)
@@ -173,13 +173,13 @@ def pairs_across_groups(members: DataFrame, classes: DataFrame, groups: DataFram
             common = (one == other).reshape(-1, COORDINATES).sum(axis=1)
             yield batch.select(["a", "b"]).filter(pa.array(common >= LEAST_COMMON_MINIMA))
 
-    members = with_component(members.where(f"n > {SMALL_NODE}").select("class", "node"), groups)
+    members = with_component(members.where(f"n > {SMALL_NODE}").select("class", "node", "n"), groups)
+    mixed = members.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    members = members.join(mixed.where("least <> most").select("node"), "node")
     minima, found = classes.select("class", "minima"), None
     for _ in range(MORE_BRANCHINGS):
-        mixed = members.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-        members = members.join(mixed.where(f"n > {SMALL_NODE} AND least <> most").select("node"), "node")
-        below = members.join(minima, "class").select("class", "component", "minima", "node")
-        below = below.mapInArrow(descend, f"class {id_type}, component {id_type}, node long").distinct()
+        below = members.where(f"n > {SMALL_NODE}").join(minima, "class").select("class", "component", "minima", "node")
+        below = below.mapInArrow(descend, f"class {id_type}, component {id_type}, node long")
         hubs = below.groupBy("node").agg(
             F.count("*").alias("n"), F.min("component").alias("least"), F.max(F.struct("component", "class")).alias("top")
         )
@@ -187,7 +187,6 @@ def pairs_across_groups(members: DataFrame, classes: DataFrame, groups: DataFram
         members = reliable_checkpoint(below.join(hubs, "node"))
         pairs = candidate_pairs(members)
         found = pairs if found is None else found.union(pairs)
-        members = members.select("class", "component", "node")
     sides = [with_component(minima, groups).toDF("class", "minima", "component").selectExpr(
         f"class AS {side}", f"minima AS {side}_minima", f"component AS {side}_component") for side in "ab"]
     pairs = found.distinct().join(sides[0], "a").join(sides[1], "b").where("a_component <> b_component")
