@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 LEAST_SHARE = (3, 4)
 COORDINATES, TREES, DEPTH = 64, 10, 4
 #: Large nodes are branched on so many times, by DEPTH levels each.
-MORE_BRANCHINGS = 2
+MORE_BRANCHINGS = 4
 #: Sets that share fewer minwise values have a similarity of 3/4 about once in a million times.
 LEAST_COMMON_MINIMA = 32
 SMALL_NODE = 16
