@@ -21,9 +21,10 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IP_ADDRESS = rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])"
+#: Of any length, and with all parts of a token that points divide.
 SECRET = (
-    r"(?=[A-Za-z0-9+/_-]{16})(?<=(?:token|secret|password|passwd|key)[\"']?[ ]?[=:][ ]?[\"']?)"
-    r"[A-Za-z0-9+/_-]{16,512}"
+    r"(?=[A-Za-z0-9+/_-]{16})(?<=(?i:token|secret|password|passwd|key)[\"']?[ ]?[=:][ ]?[\"']?)"
+    r"[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9+/_-]{16,}+)*+"
 )
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 NAME = rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}}){{0,2}}"
@@ -42,6 +43,8 @@ ALPHABETS += [a.upper() for a in ALPHABETS[1:]]
 #: Consonants and vowels of made-up names.
 LATIN_SOUNDS, CYRILLIC_SOUNDS = ("bdfghjklmnprstvz", "aeiou"), ("бвгдзклмнпрстфхч", "аеиоу")
 NAME_SYLLABLES = 2
+#: Characters that are enciphered before they are added to the rest, so that long values take little copying.
+PIECE = 512
 
 
 def encipher(value: Column, key: str, alphabets: list[str]) -> Column:
@@ -60,8 +63,16 @@ def encipher(value: Column, key: str, alphabets: list[str]) -> Column:
                 F.concat(state["out"], F.coalesce(F.substring(own, place, F.lit(1)), c)).alias("out"),
             )
 
+        def add(state: Column, piece: Column) -> Column:
+            return F.aggregate(
+                F.filter(F.split(piece, ""), lambda c: c != ""),
+                F.struct(state["seen"].alias("seen"), F.lit("").alias("out")),
+                step,
+                lambda new: F.struct(new["seen"].alias("seen"), F.concat(state["out"], new["out"]).alias("out")),
+            )
+
         start = F.struct(F.xxhash64(F.lit(key), F.lit(way)).alias("seen"), F.lit("").alias("out"))
-        return F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, step)["out"]
+        return F.aggregate(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), start, add)["out"]
 
     return F.reverse(one_way(F.reverse(one_way(value, "forth")), "back"))
 

@@ -102,6 +102,21 @@ def test_surrogates_keep_form_and_identity(spark):
     assert surrogates.replace_entities(docs.where("false"), "secret").count() == 0
 
 
+def test_secrets_are_replaced_in_any_case_and_to_their_end(spark):
+    # All secrets below are made up for this test.
+    long, parts = "Ab3/" * 150, ["eyJhbGciOiJub25lIn0", "eyJ1c2VyIjoibm9ib2R5In0", "c2lnbmF0dXJlLW9mLW5vYm9keQ"]
+    rows = [
+        (1, 'EXPORT TOKEN = "9F3A8ECF7C5B09FE5949719B6B82BC43"; DONE', r'EXPORT TOKEN = "[0-9A-F]{32}"; DONE'),
+        (2, f"Api_Key: {long} end", r"Api_Key: (?:[A-Z][a-z]\d/){150} end"),
+        (3, f"secret={long * 300}.", r"secret=(?:[A-Z][a-z]\d/){45000}\."),
+        (4, f"token: {'.'.join(parts)}.", r"token: \w{19}\.\w{23}\.\w{26}\."),
+    ]
+    for row in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string, form string"), "k").collect():
+        old = rows[row.doc_id - 1][1]
+        assert row.n_replaced == 1 and re.fullmatch(row.form, row.text)
+        assert not any(old[i : i + 12] in row.text for i in range(len(old[:900]) - 12) if re.fullmatch(r"[\w/]{12}", old[i : i + 12]))
+
+
 def test_enciphering_is_one_to_one(spark):
     numbers = spark.range(10000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(surrogates.encipher(F.col("n"), "k", surrogates.ALPHABETS)).distinct().count() == 10000
