@@ -20,7 +20,20 @@ EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IP_ADDRESS = rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\p{L}\p{N}])"
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+GROUPED = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}"
+#: With a country code and any or no grouping, but no decimal number.
+GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
+INTERNATIONAL = (
+    r"(?!\+\d+\.\d{1,7}(?![.-]?\d))"
+    rf"(?:\+[17](?:{GAP}\d){{10}}|(?=(?:\+\d|{GAP}\d){{9}})(?!\+[17]){COUNTRY}(?:{GAP}\d){{6,12}})"
+)
+#: In pairs after a first 0, as long as no further pairs make it a list of numbers.
+PAIRS = (
+    r"(?<!\d\d[ .-])0(?:\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+    r"|\d{1,2}[ /-]\d{3}(?: \d\d){2}|\d{3}[ /-]\d\d(?: \d\d){2})(?![ .-]\d\d(?!\d))"
+)
+PHONE = rf"(?:{GROUPED}|{INTERNATIONAL}|{PAIRS})(?![\p{{L}}\p{{N}}])"
 #: Of any length, and with all parts of a token that points divide.
 SECRET = (
     r"(?=[A-Za-z0-9+/_-]{16})(?<=(?i:token|secret|password|passwd|key)[\"']?[ ]?[=:][ ]?[\"']?)"
@@ -138,7 +151,7 @@ def surrogate(value: Column, key: str, syllables: int = NAME_SYLLABLES) -> Colum
     top = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
     email = F.concat(encipher(F.substring(value, F.lit(1), F.length(value) - F.length(top)), key, ALPHABETS), top)
     names = F.transform(name_parts(value), lambda p: name_word(p["word"], p["role"], key, syllables))
-    country = F.regexp_extract(value, r"^(?:\+\d{1,3}[ .-]?)?", 0)
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY}[ .-]?)?", 0)
     number = F.concat(country, encipher(F.substring(value, F.length(country) + 1, F.length(value)), key, ALPHABETS))
     return (
         F.when(F.contains(value, F.lit("@")), email)

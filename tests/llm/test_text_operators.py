@@ -117,6 +117,26 @@ def test_secrets_are_replaced_in_any_case_and_to_their_end(spark):
         assert not any(old[i : i + 12] in row.text for i in range(len(old[:900]) - 12) if re.fullmatch(r"[\w/]{12}", old[i : i + 12]))
 
 
+def test_phone_numbers_in_common_forms(spark):
+    # All numbers below are made up for this test.
+    phones = [
+        "+14155551234", "+49 30 1234567", "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+33612345678", "+45 12 34 56 78",
+        "+49 (0)30 1234567", "+55 11 91234-5678", "+7 916 123-45-67", "+1.4155551234", "044 668 18 00", "070-123 45 67", "0470 12 34 56",
+        "+353 87 123 4567", "415-555-1234",
+    ]
+    others = [
+        "+48.858093", "+3.14159265358", "+1000 2014", "01 02 03 04 05 06 07", "09 10 11 12 13 14", "01.02.2020 10:30",
+        "2020-01-02 03:04:05 +0200 2020", "+12 34",
+    ]
+    docs = spark.createDataFrame([(i, f"Call {t}, or not.") for i, t in enumerate(phones + others)], "doc_id long, text string")
+    for row in surrogates.replace_entities(docs, "k").collect():
+        old = (phones + others)[row.doc_id]
+        assert (row.doc_id, row.n_replaced) == (row.doc_id, int(row.doc_id < len(phones)))
+        new = row.text.removeprefix("Call ").removesuffix(", or not.")
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old) and (new != old) == (row.doc_id < len(phones))
+    assert surrogates.replace_entities(docs.where("doc_id = 0"), "k").first().text.startswith("Call +1")
+
+
 def test_enciphering_is_one_to_one(spark):
     numbers = spark.range(10000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(surrogates.encipher(F.col("n"), "k", surrogates.ALPHABETS)).distinct().count() == 10000
