@@ -71,8 +71,9 @@ def stretches(block: TextBlock) -> dict[str, np.ndarray]:
     place, low = np.arange(len(hashes), dtype=np.uint64), (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     left = (sliding_least((hashes | low) ^ low | (place & low), width) & low).astype(np.int64)
     right = (low - (sliding_least((hashes | low) ^ low | (low - (place & low)), width) & low)).astype(np.int64)
-    base = np.arange(len(left)) & ~np.int64(low)  # places count anew after 2**PLACE_BITS bytes
-    left, right = left + base, right + base
+    if len(hashes) > low:  # places count anew after 2**PLACE_BITS bytes, also within a window
+        window = np.arange(len(left))
+        left, right = (window + ((found - window) & np.int64(low)) for found in (left, right))
     anchor = hashes[np.minimum(left, len(hashes) - 1)]
     edges = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
     edges = np.unique(np.concatenate([edges, starts[long], ends[long]]))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm import shards, shared_passages, similar_sets, source_mix, vector_search
+from leadlens.llm.text_arrays import TextBlock
 
 SCHEMA = "doc_id long, text string, source string, spans int, class int"
 
@@ -45,6 +46,17 @@ def test_repeated_passages(spark, rows):
         assert all(r.n_spans == len(r.spans) and r.n_removed == sum(b - a for a, b in r.spans) for r in found)
 
 
+def test_anchors_behind_the_end_of_a_count_of_places(monkeypatch):
+    data = np.random.default_rng(3).integers(97, 123, 9000).astype(np.uint8)  # made-up text
+    data[5000:6500] = data[1900:3400]
+    data[7000:8000] = 120
+    block = TextBlock(data, np.array([0, 700, 9000]), 0)
+    expected = shared_passages.stretches(block)
+    monkeypatch.setattr(shared_passages, "PLACE_BITS", np.uint64(10))
+    for name, values in shared_passages.stretches(block).items():
+        assert values.tolist() == expected[name].tolist(), name
+
+
 def test_near_duplicate_groups(spark, rows):
     def shingles(text):
         words = (text or "").lower().split()
