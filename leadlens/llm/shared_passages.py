@@ -131,8 +131,9 @@ def segments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     id_type = texts.schema["id"].dataType.simpleString()
     names = ["id", "version", "anchor", "first", "crowded", "segment"]
-    places = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "first", "windows", "crowded")).alias("places"))
-    held = texts.join(places, ["id", "version"]).select("id", "version", "text", "places")
+    row = F.struct("id", "version").alias("row")  # structs are also equal where both ids are null
+    places = wanted.groupBy(row).agg(F.collect_list(F.struct("anchor", "first", "windows", "crowded")).alias("places"))
+    held = texts.select(row, "text").join(places, "row").select("row.id", "row.version", "text", "places")
     return held.mapInArrow(read, f"id {id_type}, version long, anchor long, first int, crowded boolean, segment binary")
 
 

@@ -32,6 +32,8 @@ def rows():
 
 
 def test_repeated_passages(spark, rows):
+    passage = "".join(random.Random(5).choices("hijklm ", k=900))  # made up, and partly shared with a row without an id
+    rows = [*rows, (None, f"{passage} without an id {rows[9][1]}", "s0", 1, 2), (90, f"other {passage[150:]}", "s0", 1, 2)]
     texts = [(t or "").encode() for _, t, *_ in rows]
     count = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
     expected = Counter()
