@@ -3,10 +3,13 @@
 A document is the set of its five-word shingles. Trees branch the documents by
 minwise shingles: at each node a hash chooses which minwise coordinates to branch
 on, 4/3 of them on average, so sets of similarity 3/4 stay together in one branch on
-average at any depth while others part quickly. Documents that meet in a small node
-are all compared, those of a large one with one of them, and independent trees
-repeat this until few similar pairs are missed. Every link is confirmed on full sets.
-Large nodes whose documents then lie in several groups are branched on.
+average at any depth while others part quickly. Independent trees repeat this until
+few similar pairs are missed. Every link is confirmed on full sets.
+
+Documents that meet in a small node are all compared. Those of a large node are
+compared with its hub, the one that meets most others in all trees. This joins nearly
+all of a large group; what is left outside the hub's group is compared with the whole
+group, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,18 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components
+from leadlens.llm.tables import stored
 from leadlens.llm.text_arrays import LOWER_ASCII, TextBlock, mix, span_hashes, text_blocks, word_bounds
-from leadlens.session import reliable_checkpoint
 from leadlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_SHARE = (3, 4)
-COORDINATES, TREES, DEPTH = 64, 10, 4
-#: Large nodes are branched on so many times, by DEPTH levels each.
-MORE_BRANCHINGS = 4
-#: Sets that share fewer minwise values have a similarity of 3/4 about once in a million times.
-LEAST_COMMON_MINIMA = 32
+COORDINATES, TREES, DEPTH = 64, 16, 4
 SMALL_NODE = 16
+#: Shingles in either side of a block of comparisons; a longer document is a side of its own.
+BLOCK_SHINGLES = 1 << 20
 PAIRS_AT_ONCE = 256
 
 
@@ -67,11 +68,7 @@ def distinct_per_text(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
 def tree_nodes(minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes that each row of minwise values reaches after DEPTH levels of all trees: row and node."""
     row = np.repeat(np.arange(len(minima)), TREES)
-    return branch(minima, row, np.tile(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(minima)))
-
-
-def branch(minima: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Follow rows of minwise values from their nodes down by DEPTH levels: row and node."""
+    node = np.tile(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(minima))
     for level in range(DEPTH):
         chosen = mix(node + np.uint64(level))
         second = np.flatnonzero((chosen >> np.uint64(40)) % np.uint64(3) == 0)
@@ -84,7 +81,7 @@ def branch(minima: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.nd
 
 
 def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, n_shingles, contents (equal for equal sets only), minwise values and tree nodes of every document."""
+    """id, n_shingles, contents (equal for equal sets only) and tree nodes of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,14 +92,12 @@ def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 filled = np.flatnonzero(size)
                 contents, nodes = np.zeros((len(block), 2), dtype=np.uint64), np.zeros(0, dtype=np.uint64)
                 node_starts = np.zeros(len(block) + 1, dtype=np.int32)
-                kept_minima = np.zeros((len(block), COORDINATES), dtype="<u2")
                 if len(filled):
                     heads = starts[:-1][filled]
                     contents[filled, 0] = np.add.reduceat(mix(sets), heads)
                     contents[filled, 1] = np.add.reduceat(mix(sets ^ seeds[0]), heads)
                     minima = np.stack([np.minimum.reduceat(mix_once(sets, s), heads) for s in seeds], axis=1)
-                    kept_minima[filled] = minima & np.uint64(0xFFFF)
-                    row, node = tree_nodes(kept_minima[filled])
+                    row, node = tree_nodes(minima & np.uint64(0xFFFF))
                     order = np.argsort(row, kind="stable")
                     nodes = node[order]
                     node_starts = np.searchsorted(filled[row[order]], np.arange(len(block) + 1)).astype(np.int32)
@@ -110,15 +105,14 @@ def summarize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     batch.column(0).slice(block.first_row, len(block)),
                     pa.array(size, pa.int64()),
                     pa.array([c.tobytes() for c in contents], pa.binary()),
-                    pa.array([m.tobytes() for m in kept_minima], pa.binary()),
                     pa.ListArray.from_arrays(node_starts, nodes.view(np.int64)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["id", "n_shingles", "contents", "minima", "nodes"]
+    names = ["id", "n_shingles", "contents", "nodes"]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {id_type}, n_shingles long, contents binary, minima binary, nodes array<long>")
+    return texts.mapInArrow(describe, f"id {id_type}, n_shingles long, contents binary, nodes array<long>")
 
 
 def mix_once(values: np.ndarray, seed: np.uint64) -> np.ndarray:
@@ -128,10 +122,17 @@ def mix_once(values: np.ndarray, seed: np.uint64) -> np.ndarray:
 
 
 def shared_nodes(classes: DataFrame) -> DataFrame:
-    """class and node of all classes that meet others in a node, with the node's size n and least class, its hub."""
+    """class and node of all classes that meet others in a node, with the node's size n and its hub.
+
+    The hub is the class that shares most nodes with others. Sizes and hubs are stored
+    before they are joined, so that the members of a very large node can be split.
+    """
     nodes = classes.select("class", F.explode("nodes").alias("node")).distinct()
-    groups = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("class").alias("hub")).where("n > 1")
-    return nodes.join(groups, "node")
+    sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+    members = stored(nodes.join(sizes, "node"), "node-members")
+    met = stored(members.groupBy("class").agg(F.sum("n").alias("met")), "classes-met")
+    hubs = members.join(met, "class").groupBy("node").agg(F.max(F.struct("met", "class")).alias("most"))
+    return members.join(stored(hubs.selectExpr("node", "most.class AS hub"), "hubs"), "node")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
@@ -144,53 +145,67 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return to_hub.union(pairs).distinct()
 
 
-def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the component of each class; one without links is its own."""
-    found = rows.join(groups.withColumnRenamed("id", "class"), "class", "left")
-    return found.withColumn("component", F.coalesce("component", "class"))
+def with_component(rows: DataFrame, groups: DataFrame, of: str = "class", name: str = "component") -> DataFrame:
+    """Add the component of the classes in a column; one without links is its own."""
+    found = rows.join(groups.select(F.col("id").alias(of), F.col("component").alias(name)), of, "left")
+    return found.withColumn(name, F.coalesce(name, of))
 
 
-def pairs_across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """More candidate pairs a, b, from large nodes whose classes lie in several groups.
+def links_to_groups(members: DataFrame, classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a, b of classes that meet a hub in a large node but lie outside its group.
 
-    Such nodes are branched on. A node that stays large has a hub from the group with
-    the highest name, which is mostly a small one, so that its other groups meet it.
-    Only pairs of different groups with enough common minwise values come back.
+    They are compared with all classes of the group and with each other, a block of
+    them with a block of the rest at a time. A class gets one link to each component.
     """
     id_type = classes.schema["class"].dataType.simpleString()
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            minima = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype="<u2").reshape(-1, COORDINATES)
-            node = batch.column(3).to_numpy().view(np.uint64)
-            row, node = branch(minima, np.arange(len(minima)), node)
-            columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(node.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["class", "component", "node"])
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype="<u2") for k in (2, 3))
-            common = (one == other).reshape(-1, COORDINATES).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(common >= LEAST_COMMON_MINIMA))
-
-    members = with_component(members.where(f"n > {SMALL_NODE}").select("class", "node", "n"), groups)
-    mixed = members.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    members = members.join(mixed.where("least <> most").select("node"), "node")
-    minima, found = classes.select("class", "minima"), None
-    for _ in range(MORE_BRANCHINGS):
-        below = members.where(f"n > {SMALL_NODE}").join(minima, "class").select("class", "component", "minima", "node")
-        below = below.mapInArrow(descend, f"class {id_type}, component {id_type}, node long")
-        hubs = below.groupBy("node").agg(
-            F.count("*").alias("n"), F.min("component").alias("least"), F.max(F.struct("component", "class")).alias("top")
-        )
-        hubs = hubs.where("least <> top.component").selectExpr("node", "n", "top.class AS hub")
-        members = reliable_checkpoint(below.join(hubs, "node"))
-        pairs = candidate_pairs(members)
-        found = pairs if found is None else found.union(pairs)
-    sides = [with_component(minima, groups).toDF("class", "minima", "component").selectExpr(
-        f"class AS {side}", f"minima AS {side}_minima", f"component AS {side}_component") for side in "ab"]
-    pairs = found.distinct().join(sides[0], "a").join(sides[1], "b").where("a_component <> b_component")
-    return pairs.select("a", "b", "a_minima", "b_minima").mapInArrow(alike, f"a {id_type}, b {id_type}")
+    met = members.where(f"n > {SMALL_NODE} AND class <> hub").select("class", "hub").distinct()
+    met = with_component(with_component(met, groups), groups, "hub", "family").where("component <> family")
+    sizes = classes.select("class", "n_shingles")
+    outside = stored(met.select("family", "class", "component").distinct().join(sizes, "class"), "outside-groups")
+    inside = with_component(sizes, groups).withColumn("family", F.col("component"))
+    whole = outside.unionByName(inside.join(outside.select("family").distinct(), "family", "left_semi"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias(name))
+
+    cut = stored(blocks(outside, "n_a").join(blocks(whole, "n_b"), "family"), "blocks")
+
+    def side(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        rows = rows.join(cut, "family").withColumn(own, F.pmod(F.xxhash64("class"), f"n_{own}"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)))
+        return rows.select("class", "family", "component", "a", "b", F.lit(asks).alias("asks"))
+
+    cells = side(outside, True, "a", "b").union(side(whole, False, "b", "a")).join(texts.withColumnRenamed("id", "class"), "class")
+    return cells.groupBy("family", "a", "b").applyInArrow(links_in_block, f"a {id_type}, b {id_type}")
+
+
+def links_in_block(cell: pa.Table) -> pa.Table:
+    """For each asking class of a block, one similar enough class of each other component: a, b."""
+    part, whole = LEAST_SHARE
+    sets = [distinct_per_text(*shingles(block)) for chunk in cell["text"].chunks for block in text_blocks(chunk)]
+    size = np.concatenate([np.diff(starts) for _, starts in sets])
+    values, starts = np.concatenate([hashes for hashes, _ in sets]), np.concatenate([[0], np.cumsum(size)])
+    asks = cell["asks"].to_numpy()
+    component = cell["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    owner = np.repeat(np.arange(len(size)), size)
+    held = np.flatnonzero(~asks[owner])
+    held = held[np.argsort(values[held], kind="stable")]
+    held_values, owner = values[held], owner[held]
+    a, b = [], []
+    for row in np.flatnonzero(asks):
+        wanted = values[starts[row] : starts[row + 1]]
+        first, last = np.searchsorted(held_values, wanted), np.searchsorted(held_values, wanted, side="right")
+        count = last - first
+        places = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        shared = np.bincount(owner[places], minlength=len(size))
+        similar = (whole * shared >= part * (size[row] + size - shared)) & ~asks & (component != component[row])
+        found = np.flatnonzero(similar)
+        found = found[np.unique(component[found], return_index=True)[1]]
+        a.append(np.full(len(found), row))
+        b.append(found)
+    ids = cell["class"]
+    a, b = (ids.take(pa.array(np.concatenate([*rows, np.zeros(0, dtype=np.int64)]))) for rows in (a, b))
+    return pa.table({"a": a, "b": b})
 
 
 def confirmed_links(pairs: DataFrame) -> DataFrame:
@@ -234,24 +249,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts of white space alone, have no shingles and no links; rows with a null id
     are grouped, but never name a group. One row comes back for each row of docs.
     """
-    summary = reliable_checkpoint(summarize(docs, id_col, text_col))
+    summary = stored(summarize(docs, id_col, text_col), "shingle-sets")
     filled = summary.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = reliable_checkpoint(
-        filled.groupBy("contents").agg(F.min(F.struct("id", "minima", "nodes")).alias("one")).selectExpr(
-            "contents", "one.id AS class", "one.minima AS minima", "one.nodes AS nodes"
-        )
-    )
-    members = reliable_checkpoint(shared_nodes(classes))
+    one = filled.groupBy("contents").agg(F.min(F.struct("id", "n_shingles", "nodes")).alias("one"))
+    classes = stored(one.selectExpr("contents", "one.id AS class", "one.n_shingles", "one.nodes"), "classes")
+    members = stored(shared_nodes(classes), "shared-nodes")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    groups = connected_components(links_among(reliable_checkpoint(candidate_pairs(members)), texts))
-    more = links_among(reliable_checkpoint(pairs_across_groups(members, classes, groups)), texts)
-    groups = connected_components(groups.toDF("a", "b").union(more))
+    groups = connected_components(links_among(stored(candidate_pairs(members), "pairs"), texts))
+    more = stored(links_to_groups(members, classes, groups, texts), "links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(more))
     named = classes.join(groups, F.col("class") == F.col("id"), "left").select(
         "contents", F.coalesce("component", "class").alias("component")
     )
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return (
-        summary.drop("nodes", "minima")
+        summary.drop("nodes")
         .join(named, "contents", "left")
         .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))

@@ -59,18 +59,44 @@ def test_anchors_behind_the_end_of_a_count_of_places(monkeypatch):
         assert values.tolist() == expected[name].tolist(), name
 
 
-def test_near_duplicate_groups(spark, rows):
+def plain_groups(rows):
+    """The number of shingles and the group of each id, from all pairs."""
+
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
     sets = {doc: shingles(text) for doc, text, *_ in rows}
-    group = {doc: doc for doc in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    group, before = {doc: doc for doc in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+@pytest.mark.parametrize("block", [similar_sets.BLOCK_SHINGLES, 2000])
+def test_large_groups_of_near_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(2000)]  # made-up words
+    rows = []
+    for group in range(3):
+        text = rng.choices(words, k=150)
+        for _ in range(130):  # about as similar as the limit asks, so that some belong to the group and some do not
+            copy = list(text)
+            for _ in range(rng.randint(0, 6)):
+                copy[rng.randrange(150)] = rng.choice(words)
+            rows.append((len(rows), " ".join(copy)))
+    sets, group = plain_groups(rows)
+    assert 10 < len(set(group.values())) < 200
+    found = similar_sets.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def test_near_duplicate_groups(spark, rows):
+    sets, group = plain_groups(rows)
     docs = spark.createDataFrame(rows, SCHEMA)
     found = similar_sets.near_duplicates(docs).collect()
     assert len(found) == len(rows)
