@@ -116,14 +116,15 @@ def drop_repeated_lines(
     line. Rows of one id count as one document; those without an id do too, and it
     comes last.
 
-    The table of repeated lines grows with the corpus, so it is joined by hash; a
-    line that very many documents hold makes a skewed partition there, which
-    adaptive execution splits.
+    The table of repeated lines grows with the corpus, so it is joined by hash. It is
+    stored before: adaptive execution can then split the partition of a line that very
+    many documents hold.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     lines = stored(hashed_lines(texts, least_length), "lines")
     holders = lines.select("high", "low", "id").distinct().groupBy("high", "low")
     repeated = holders.agg(F.count("*").alias("holders"), F.min("id").alias("keeper")).where(F.col("holders") >= least_documents)
+    repeated = stored(repeated, "repeated-lines")
     extra = lines.join(repeated, ["high", "low"]).where("NOT id <=> keeper")
     dropped = extra.groupBy("id", "version").agg(F.collect_set("place").alias("dropped"))
     dropped = dropped.withColumnsRenamed({"id": "of", "version": "of_version"})
