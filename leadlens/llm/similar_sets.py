@@ -31,7 +31,7 @@ LEAST_SHARE = (3, 4)
 COORDINATES, TREES, DEPTH = 64, 16, 4
 SMALL_NODE = 16
 #: Shingles in either side of a block of comparisons; a longer document is a side of its own.
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 18
 PAIRS_AT_ONCE = 256
 
 
