@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import cleaning as C
@@ -67,18 +67,27 @@ class LeadCleaner:
     def to_json(self) -> str:
         return json.dumps({"top_sources": self.top_sources, "k": self.k})
 
-    @classmethod
-    def from_json(cls, text: str) -> "LeadCleaner":
-        d = json.loads(text)
-        return cls(list(d["top_sources"]), int(d["k"]))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "state string").coalesce(1) \
-             .write.mode("overwrite").json(path)
+@dataclass
+class BatchCleaner:
+    """State of the scheduled recipe: the flags that a batch model was trained with."""
+
+    flags: list[str] = field(default_factory=lambda: list(P.RAW_FLAGS))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LeadCleaner":
-        return cls.from_json(spark.read.json(path).first()["state"])
+    def transform(self, raw: DataFrame, *, strict: bool = False) -> DataFrame:
+        """Records with normalized column names, cleaned as the batch was."""
+        df = C.drop_columns(raw, [c for c in P.IDENTIFIERS if c in raw.columns], strict=strict)
+        flags = [c for c in map(C.normalize_name, self.flags) if c in df.columns]
+        return df.withColumns({c: C.yes_no_flag(F.col(c)) for c in flags})
+
+    def to_json(self) -> str:
+        return json.dumps({"flags": self.flags})
+
+
+def load_cleaner(text: str) -> LeadCleaner | BatchCleaner:
+    """The cleaner that wrote this state."""
+    state = json.loads(text)
+    return BatchCleaner(state["flags"]) if "flags" in state else LeadCleaner(list(state["top_sources"]), int(state["k"]))
 
 
 def clean_full(raw: DataFrame, top_sources: list[str] | None, *, strict: bool = True,

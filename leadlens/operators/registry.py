@@ -7,6 +7,9 @@ metrics struct<accuracy, f1_score, auc>, triggered_by, recorded_at)``.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +62,33 @@ def best_by_auc(registry: DataFrame) -> DataFrame:
                 .select("model_id", "model_path", "training_date", auc.alias("auc")))
 
 
-def write_version(spark: SparkSession, path: str, model_id: int, model_path: str, training_date: str,
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: readers meet the old text or the new one, never a part or none."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    target = fs.Path(path)
+    draft = fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    fs.FileContext.getFileContext(draft.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, target, options)
+
+
+def write_version(spark: SparkSession, registry: str, key: str, model_id: int, model_path: str, training_date: str,
                   metrics: dict | None, triggered_by: str | None = "manual",
-                  recorded_at: dt.datetime | None = None) -> None:
-    """Write one version record to its own keyed folder, replacing an earlier write of it."""
-    recorded_at = recorded_at or dt.datetime.now(dt.timezone.utc)
-    row = (model_id, model_path, training_date,
-           None if metrics is None else tuple(metrics.get(m) for m in METRICS), triggered_by, recorded_at)
-    spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+                  recorded_at: dt.datetime | None = None, folder: str | None = None) -> None:
+    """Write one version record, with the folder of the model's files, to its own file in one step."""
+    recorded_at = (recorded_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
+    record = {"model_id": model_id, "model_path": model_path, "training_date": training_date,
+              "metrics": metrics and {m: metrics.get(m) for m in METRICS}, "triggered_by": triggered_by,
+              "recorded_at": recorded_at.isoformat(timespec="microseconds"), "folder": folder}
+    replace_text(spark, f"{registry}/{quote(str(key), safe='')}.json", json.dumps(record))
+
+
+def read_versions(spark: SparkSession, registry: str) -> DataFrame:
+    """All version records written to ``registry``, with each model's ``folder``."""
+    return spark.read.schema(f"{REGISTRY_SCHEMA}, folder string").json(registry)

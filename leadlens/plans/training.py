@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
@@ -44,47 +43,32 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.categorical_fill_values(cleaned, _roles(cleaned)[1])
 
 
-def _slots(spark, data_dir):
-    cleaned = _cleaned_all(spark, data_dir)
-    numeric, cats = _roles(cleaned)
-    modes = {r["column_name"]: r["mode"] for r in FT.categorical_fill_values(cleaned, cats).collect()}
-    return cleaned, numeric, cats, FT.category_slots(cleaned, cats, modes)
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One indicator slot per (mode-filled) category of each categorical feature, as stored for later tables."""
+    return FT.fit_layout(_cleaned_all(spark, data_dir), label=P.LABEL).categories(spark)
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One indicator slot per (mode-filled) category of each categorical feature."""
-    return _slots(spark, data_dir)[3]
-
-
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector layout: kept numeric columns first, then each categorical block."""
-    cleaned, numeric, cats, slots = _slots(spark, data_dir)
-    fills = {r["column_name"]: r for r in FT.numeric_fill_values(cleaned, numeric).collect()}
-    kept = [c for c in numeric if not fills[c]["dropped"]]
-    num_rows = spark.createDataFrame([(i, c, None) for i, c in enumerate(kept)],
-                                     "slot int, source_column string, category string")
-    order = spark.createDataFrame([(i, c) for i, c in enumerate(cats)], "col_order int, column_name string")
-    sizes = slots.groupBy("column_name").agg(F.count(F.lit(1)).alias("size")).join(order, "column_name")
-    w = Window.orderBy("col_order").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per categorical column: a single-partition window over columns is bounded.
-    offsets = sizes.select("column_name", (F.lit(len(kept)) + F.coalesce(F.sum("size").over(w), F.lit(0)))
-                           .alias("offset"))
-    cat_rows = slots.join(F.broadcast(offsets), "column_name").select(
-        (F.col("offset") + F.col("slot")).cast("int").alias("slot"), F.col("column_name").alias("source_column"),
-        "category")
-    return num_rows.unionByName(cat_rows)
+def feature_matrix(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The vector layout: kept numeric columns first, then each categorical block.
+
+    The fitted layout is saved in ``store``, beside every lead's vector.
+    """
+    store = store or new_work_dir(spark, "feature-matrix")
+    cleaned = _cleaned_all(spark, data_dir)
+    layout = FT.fit_layout(cleaned, label=P.LABEL).save(spark, f"{store}/layout")
+    layout.transform(cleaned).select(FT.FEATURES, P.LABEL).write.parquet(f"{store}/vectors")
+    return layout.slots(spark)
 
 
 # --------------------------------------------------------------------------- split and models
 
-def labeled_with_keys(spark, data_dir) -> DataFrame:
-    leads = read_table(spark, data_dir, LEADS).where(F.col(P.LABEL).isNotNull())
-    return FT.with_row_keys(leads)
+def _labeled(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, LEADS).where(F.col(P.LABEL).isNotNull())
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Rows, test rows and train rows per class of the seeded 80/20 stratified split."""
-    tagged, _, _ = FT.stratified_split(labeled_with_keys(spark, data_dir), P.LABEL, "row_key", seed)
+    tagged, _, _ = FT.stratified_split(_labeled(spark, data_dir), P.LABEL, seed)
     return (tagged.groupBy(F.col(P.LABEL).cast("bigint").alias("converted"))
                   .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_test").alias("test_rows"),
                        F.count_if(~F.col("is_test")).alias("train_rows")))
@@ -92,25 +76,23 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def fit_on_all_leads(leads: DataFrame) -> TR.ConversionModel:
     """The penalized logistic model of all labeled ``leads``."""
-    # A tight tolerance: the weights must sit at the objective's minimum, not near it.
-    return TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()), leads, max_iter=2000, tol=1e-12)
+    return TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()), leads)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalized logistic regression on all labeled cleaned leads: one weight per slot, intercept at -1."""
-    model = fit_on_all_leads(read_table(spark, data_dir, LEADS)).pipeline.stages[-1]
+    model = fit_on_all_leads(read_table(spark, data_dir, LEADS)).classifier.stages[-1]
     weights = [(i, float(w)) for i, w in enumerate(model.coefficients.toArray())] + [(-1, float(model.intercept))]
     return spark.createDataFrame(weights, "slot int, weight double")
 
 
 def _split_clean_fit(spark, data_dir, seed=42):
     """Split labeled leads, fit cleaning and the layout on the training side only."""
-    keyed = labeled_with_keys(spark, data_dir)
-    tagged, counts, quotas = FT.stratified_split(keyed, P.LABEL, "row_key", seed)
+    tagged, counts, quotas = FT.stratified_split(_labeled(spark, data_dir), P.LABEL, seed)
     tagged = reliable_checkpoint(tagged)
-    train_raw = tagged.where(~F.col("is_test")).drop("is_test", "row_key")
+    train_raw = tagged.where(~F.col("is_test")).drop("is_test")
     cleaner = LeadCleaner.fit(train_raw)
-    cleaned = cleaner.transform(tagged.drop("row_key"))
+    cleaned = cleaner.transform(tagged)
     train = cleaned.where(~F.col("is_test")).drop("is_test")
     layout = FT.fit_layout(train, label=P.LABEL)
     vec = layout.transform(cleaned).select(FT.FEATURES, F.col(P.LABEL).cast("double").alias(TR.LABEL), "is_test")
@@ -148,7 +130,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, store: str | None
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     rows, fitted, metrics = [], [], []
     for pos, (name, est) in enumerate(candidates, start=1):
-        model = est.fit(train_v)
+        model = TR.fit_logistic(train_v, n_train) if pos == 1 else est.fit(train_v)
         m = TR.holdout_metrics(model.transform(test_v))
         TR.log_run(spark, store, "lead_conversion", run, name,
                    {p.name: v for p, v in est.extractParamMap().items()}, m)
@@ -156,9 +138,8 @@ def train_and_select_model(spark: SparkSession, data_dir: str, store: str | None
         fitted.append(model)
         metrics.append(m)
     best = max(range(3), key=lambda i: (rows[i][3] if rows[i][3] is not None else -1.0, -i))
-    full = PipelineModel(stages=[*layout.model.stages, fitted[best]])
-    TR.publish(spark, full, store, training_date or dt.date.today().isoformat(),
-               metrics[best], "manual", cleaner=cleaner)
+    model = TR.ConversionModel(cleaner, layout, PipelineModel(stages=[fitted[best]]))
+    TR.publish(spark, model, store, training_date or dt.date.today().isoformat(), metrics[best])
     return spark.createDataFrame([(n, p, a, u, i == best) for i, (n, p, a, u) in enumerate(rows)],
                                  "model_name string, position int, accuracy double, auc double, is_best boolean")
 

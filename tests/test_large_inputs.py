@@ -65,5 +65,5 @@ def test_stream_reads_objects_that_arrive_late(spark, tmp_path):
 @pytest.mark.parametrize("keys", [("1", "2026-01-02"), ("2026-01-02", "1")])
 def test_all_version_records_stay(spark, tmp_path, keys):
     for number, key in enumerate(keys):
-        registry.write_version(spark, f"{tmp_path}/registry/record={key}", number, f"models/{number}", "2026-01-02", None)
-    assert registry.current_versions(spark.read.parquet(f"{tmp_path}/registry")).count() == 2
+        registry.write_version(spark, f"{tmp_path}/registry", key, number, f"models/{number}", "2026-01-02", None)
+    assert registry.current_versions(registry.read_versions(spark, f"{tmp_path}/registry")).count() == 2

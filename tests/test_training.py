@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from leadlens.functions import presets as P
 from leadlens.operators import features as FT
+from leadlens.operators import registry as R
 from leadlens.operators import training as TR
 from leadlens.operators.cleaning import LeadCleaner
 from leadlens.plans import batches, training
@@ -29,17 +31,23 @@ def test_quotas_sum_and_share(counts):
         assert 0 <= q[k] <= counts[k]
 
 
-def test_split_is_disjoint_complete_and_stable(spark):
-    rows = [(i % 3, i // 3, "x" if i % 7 else "y") for i in range(101)] + [(0, 0, "x")] * 2
+@pytest.mark.parametrize("bits", [1, FT.SPLIT_BITS])
+def test_split_is_disjoint_complete_and_stable(spark, monkeypatch, bits):
+    monkeypatch.setattr(FT, "SPLIT_BITS", bits)  # with one bit half of the rows have to be ranked
+    rows = [(i % 3, i // 3, "x" if i % 7 else None) for i in range(101)] + [(0, 0, "x")] * 2 + [(1, 7, "many")] * 300
     df = spark.createDataFrame(rows, "label long, a long, b string")
-    keyed = FT.with_row_keys(df)
-    t1, counts, quotas = FT.stratified_split(keyed, "label", "row_key")
-    t2, _, _ = FT.stratified_split(keyed.repartition(7), "label", "row_key")
-    a = {r.row_key: r.is_test for r in t1.collect()}
-    b = {r.row_key: r.is_test for r in t2.collect()}
-    assert a == b and len(a) == 103
-    per = t1.groupBy("label").agg(F.count_if("is_test").alias("t")).collect()
-    assert {r.label: r.t for r in per} == quotas
+    t1, counts, quotas = FT.stratified_split(df, "label")
+    t2, _, _ = FT.stratified_split(df.repartition(7), "label")
+    tagged = Counter(map(tuple, t1.collect()))
+    assert tagged == Counter(map(tuple, t2.collect()))
+    assert Counter(r[:3] for r in tagged.elements()) == Counter(rows)
+    assert counts == Counter(r[0] for r in rows)
+    assert {k: sum(n for r, n in tagged.items() if r[0] == k and r[3]) for k in counts} == quotas
+    if bits > 1:
+        other, _, _ = FT.stratified_split(df, "label", seed=1)
+        assert Counter(map(tuple, other.collect())) != tagged
+    everything, _, _ = FT.stratified_split(df, "label", test_fraction=1.0)
+    assert everything.where("is_test").count() == len(rows)
 
 
 def test_logistic_gradient_is_near_zero(spark, sf0001):
@@ -66,25 +74,66 @@ def test_feature_layout_encodes_unseen_as_zeros(spark):
     other = spark.createDataFrame([("a", None), ("b", 5.0), ("z", 1.0), (None, 1.0)], "c string, x double")
     vecs = [r.features.toArray().tolist() for r in layout.transform(other).collect()]
     assert vecs == [[2.0, 1.0, 0.0], [5.0, 0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.0, 1.0]]
-    assert [s[1:] for s in layout.slots()] == [("x", None), ("c", "a"), ("c", "b")]
-
-
-def test_published_model_scores_the_same_after_loading(spark, sf001, tmp_path):
+    slots = [tuple(r) for r in layout.slots(spark).orderBy("slot").collect()]
+    assert slots == [(0, "x", None), (1, "c", "a"), (2, "c", "b")]
+
+
+def test_layout_of_absent_empty_and_odd_columns(spark, tmp_path):
+    train = spark.createDataFrame([("b'\\", 1.0, None, None, 5), ("a", float("nan"), None, None, None)],
+                                  "`c 1` string, x double, empty string, none double, n int")
+    layout = FT.fit_layout(train).save(spark, str(tmp_path / "layout"))
+    layout = FT.FeatureLayout.load(spark, str(tmp_path / "layout"))
+    assert (layout.numeric, layout.dropped, layout.sizes) == (["x", "n"], ["none"], {"c 1": 2, "empty": 0})
+    texts = spark.createDataFrame([("b'\\", "7.5"), (None, "no number")], "`c 1` string, x string")
+    vecs = [r.features.toArray().tolist() for r in layout.transform(texts).orderBy(F.desc("x")).collect()]
+    assert vecs == [[1.0, 5.0, 1.0, 0.0], [7.5, 5.0, 0.0, 1.0]]
+
+
+def test_large_vocabularies_are_joined_not_collected(spark):
+    leads = spark.range(3000).selectExpr("concat('text ', id) AS note", "double(id) AS x", "id % 2 AS label")
+    layout = FT.fit_layout(leads, label="label")
+    assert layout.sizes == {"note": 3000} and "text 17" not in repr(layout)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        plan = layout.transform(leads)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_model_retrained_on_a_batch_scores_raw_uploads(spark, sf001, tmp_path):
     store = str(tmp_path / "models")
     out = batches.retrain_from_latest_batch(spark, sf001, store=store).first()
     assert out.train_rows + out.test_rows > 0
     assert out.test_rows == int(np.ceil(0.2 * (out.train_rows + out.test_rows) - 1e-9))
     for m in (out.accuracy, out.f1_score, out.auc):
         assert 0.0 <= m <= 1.0
-    model = TR.latest_model(spark, store)
-    again = PipelineModel.load(f"{store}/{out.model_path}")
-    key = L.latest_batch_key(L.files(spark, sf001), str(out.training_date), "fallback")
-    typed = L.typed_batch(spark, sf001, key)
-    from leadlens.operators.cleaning import clean_basic
-    data = clean_basic(typed, flags=P.RAW_FLAGS[:P.RETRAIN_FLAG_COUNT])
-    a = [r.probability[1] for r in model.transform(data).select("probability").collect()]
-    b = [r.probability[1] for r in again.transform(data).select("probability").collect()]
-    assert a == pytest.approx(b)
+    model = TR.ConversionModel.load_latest(spark, store)
+    scored = batches.score_uploads(spark, sf001, model).collect()
+    assert len(scored) == L.parse(spark, sf001, prefix="uploads/").accepted.count()
+    assert len({r.probability for r in scored}) > 10 and all(0 <= r.probability <= 1 for r in scored)
+
+
+def test_two_models_of_one_date_and_a_retried_batch(spark, sf0001, tmp_path):
+    store, leads = str(tmp_path / "models"), spark.read.parquet(f"{sf0001}/leads.parquet")
+    labeled = leads.where(F.col(P.LABEL).isNotNull())
+    first = TR.ConversionModel.fit(labeled.where("total_visits < 4"))
+    second = TR.ConversionModel.fit(labeled.where("total_visits >= 4"))
+    few = leads.orderBy("lead_number", "updated_at").limit(20)
+
+    def scores(model):
+        return pytest.approx([r.p1 for r in model.score(few).select("p1").collect()], abs=1e-9)
+
+    path, one = TR.publish(spark, first, store, "2026-01-02", {"auc": 0.7}, record_key="batch/1")
+    assert [r.p1 for r in TR.ConversionModel.load_latest(spark, store).score(few).select("p1").collect()] == scores(first)
+    same_path, other = TR.publish(spark, second, store, "2026-01-02", None)
+    assert TR.publish(spark, first, store, "2026-01-02", None, record_key="batch/1") == (path, one)
+    for model, loaded in ((first, TR.ConversionModel.load_version(spark, store, one)),
+                          (second, TR.ConversionModel.load_version(spark, store, other)),
+                          (second, TR.ConversionModel.load_latest(spark, store))):
+        assert [r.p1 for r in loaded.score(few).select("p1").collect()] == scores(model)
+    versions = R.current_versions(R.read_versions(spark, f"{store}/registry")).collect()
+    assert same_path == path and [(r.model_path, r.model_id, r.is_latest) for r in versions] == [(path, other, True)]
 
 
 def test_uploads_scored_with_the_published_model(spark, sf0001, tmp_path):
@@ -105,13 +154,12 @@ def test_uploads_scored_with_the_published_model(spark, sf0001, tmp_path):
 
 def test_missing_feature_takes_its_fill_value(spark, sf0001):
     leads = spark.read.parquet(f"{sf0001}/leads.parquet")
-    model = TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()), max_iter=50)
+    model = TR.ConversionModel.fit(leads.where(F.col(P.LABEL).isNotNull()))
     columns = F.array(*[F.lit(c) for c in leads.columns if c not in ("do_not_email", "lead_source")])
     without = leads.limit(20).withColumns({"do_not_email": F.lit(None).cast("string"),
                                            "lead_source": F.lit(None).cast("string"), "_columns": columns})
-    cleaned = FT.fit_layout(model.cleaner.transform(leads.where(F.col(P.LABEL).isNotNull())), label=P.LABEL)
     row = model.score(without, "_columns").select("__num_do_not_email", "__cat_lead_source").distinct().collect()
-    assert [tuple(r) for r in row] == [(pytest.approx(cleaned.means["do_not_email"]), cleaned.modes["lead_source"])]
+    assert [tuple(r) for r in row] == [(pytest.approx(model.layout.means["do_not_email"]), model.layout.modes["lead_source"])]
 
 
 def test_backtest_months(spark, sf0001):
