@@ -131,6 +131,28 @@ def tier(p: Column, high: float = P.TIER_HIGH, medium: float = P.TIER_MEDIUM) ->
     return F.when(p >= high, F.lit("High")).when(p >= medium, F.lit("Medium")).otherwise(F.lit("Low"))
 
 
+def explain(raw: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``probability``, ``base`` and ``reasons``: what each feature adds to a row's log-odds.
+
+    Contributions are those of :func:`attributions`, greatest first by absolute value
+    to nine decimals, then by feature name. With ``base``, the log-odds of an average
+    row, they add up to the row's log-odds. The mean weights of all categorical features
+    come from one aggregate over the rows.
+    """
+    prepared = prepare(raw, model)
+    means = [F.coalesce(F.avg(model.level_weight(prepared, f)), F.lit(0.0)) for f in model.levels]
+    means = dict(zip(model.levels, prepared.agg(*means).first() if means else (), strict=True))
+    parts = {f: F.lit(w) * (model.numeric_value(prepared, f) - F.lit(c)) for f, (w, c) in model.numeric.items()}
+    parts |= {f: model.level_weight(prepared, f) - F.lit(mean) for f, mean in means.items()}
+    reasons = F.array(*[F.struct((-F.round(F.abs(part), 9)).alias("place"), F.lit(f).alias("feature"),
+                                 part.alias("contribution")) for f, part in parts.items()])
+    base = model.intercept + sum(w * c for w, c in model.numeric.values()) + sum(means.values())
+    reasons = F.transform(F.array_sort(reasons), lambda r: F.struct(r["feature"].alias("feature"),
+                                                                    r["contribution"].alias("contribution")))
+    return prepared.select(*keep, probability(model.logit(prepared)).alias("probability"), F.lit(base).alias("base"),
+                           reasons.alias("reasons"))
+
+
 def attributions(raw: DataFrame, model: LinearModel) -> DataFrame:
     """Mean absolute and mean log-odds contribution of each feature, independent features.
 

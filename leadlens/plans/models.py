@@ -90,6 +90,14 @@ def linear_attributions(spark: SparkSession, data_dir: str, model_id: int | None
     return S.attributions(read_table(spark, data_dir, LEADS), m)
 
 
+def explained_lead_scores(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Every lead once, with its conversion tier and how much each feature raised or lowered its score."""
+    m = _model(spark, data_dir, model_id)
+    explained = S.explain(lead_versions(spark, data_dir), m, ["prospect_id", "lead_number"])
+    return explained.select("prospect_id", "lead_number", "probability", S.tier(F.col("probability")).alias("tier"),
+                            "base", "reasons")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, F1 and AUC of every published model on labeled leads; best by AUC."""
     models = S.load_models(read_table(spark, data_dir, MODEL_COEFFICIENTS))

@@ -82,6 +82,11 @@ def parse(spark: SparkSession, data_dir: str, keys: list[str] | None = None,
 
 # --------------------------------------------------------------------------- schema inference
 
+def is_whole_number(text: F.Column) -> F.Column:
+    """Whether a text is an optional sign and digits that fit in 64 bits."""
+    return text.rlike(_INT_RE) & text.try_cast("bigint").isNotNull()
+
+
 def infer_types(parsed: ParsedFiles) -> DataFrame:
     """Per (key, column_name): position, non_null and the inferred type.
 
@@ -92,7 +97,7 @@ def infer_types(parsed: ParsedFiles) -> DataFrame:
     """
     z = parsed.accepted.select("key", F.posexplode("values").alias("position", "value"))
     v = F.col("value")
-    is_int = v.rlike(_INT_RE) & v.try_cast("bigint").isNotNull()
+    is_int = is_whole_number(v)
     is_dec = v.rlike(_DEC_RE)
     stats = (z.groupBy("key", "position")
               .agg(F.count("value").alias("non_null"),

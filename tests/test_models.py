@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.functions import presets as P
 from leadlens.operators import evaluation as E
 from leadlens.operators import registry as R
+from leadlens.operators import scoring as S
+from leadlens.plans import batches
 from leadlens.plans import models as Q
+from leadlens.plans.versions import lead_versions
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -113,3 +121,45 @@ def test_model_comparison_marks_one_best(spark, sf001):
     assert sum(r.is_best for r in rows) == 1
     best = max(rows, key=lambda r: (r.auc, -r.model_id))
     assert best.is_best
+
+
+def test_explained_scores_add_up(spark, sf0001):
+    rows = Q.explained_lead_scores(spark, sf0001).collect()
+    leads = lead_versions(spark, sf0001)
+    assert len(rows) == leads.count() and len({r.base for r in rows}) == 1
+    for r in rows:
+        z = r.base + sum(x.contribution for x in r.reasons)
+        assert r.probability == pytest.approx(1 / (1 + math.exp(-z)), abs=1e-9)
+        assert r.tier == ("High" if r.probability >= P.TIER_HIGH else "Medium" if r.probability >= P.TIER_MEDIUM else "Low")
+        assert list(r.reasons) == sorted(r.reasons, key=lambda x: (-round(abs(x.contribution), 9), x.feature))
+    model = Q._model(spark, sf0001, None)
+    mean = {r.feature: r.mean_abs for r in S.attributions(leads, model).collect()}
+    found = Counter()
+    for r in rows:
+        found.update({x.feature: abs(x.contribution) / len(rows) for x in r.reasons})
+    assert found == pytest.approx(mean, abs=1e-9)
+
+
+def test_outcomes_of_uploaded_scores(spark, sf001):
+    scored = batches.score_uploaded_leads(spark, sf001).collect()
+    outcome = {(r.prospect_id.lower(), r.lead_number): r.converted for r in lead_versions(spark, sf001).collect()}
+    per_file = {}
+    for r in scored:
+        whole = r.lead_number is not None and re.fullmatch(r"[+-]?[0-9]+", r.lead_number)
+        lead = (r.prospect_id.lower(), int(r.lead_number)) if r.prospect_id and whole else None
+        per_file.setdefault(r.key, []).append((outcome.get(lead), r.probability, r.prediction))
+    found = {r.key: r for r in batches.uploaded_score_outcomes(spark, sf001).collect()}
+    assert found.keys() == per_file.keys()
+    for key, rows in per_file.items():
+        r, known = found[key], [x for x in rows if x[0] is not None]
+        yes, no = ([p for y, p, _ in known if y == label] for label in (1, 0))
+        assert (r.records, r.known, r.conversions) == (len(rows), len(known), len(yes))
+        if known:
+            assert r.conversion_rate == pytest.approx(len(yes) / len(known))
+            assert r.mean_probability == pytest.approx(sum(p for _, p, _ in known) / len(known))
+            assert r.accuracy == pytest.approx(sum(y == c for y, _, c in known) / len(known))
+        else:
+            assert (r.conversion_rate, r.mean_probability, r.accuracy) == (None, None, None)
+        wins = sum((a > b) + (a == b) / 2 for a in yes for b in no)
+        assert r.auc == (pytest.approx(wins / len(yes) / len(no)) if yes and no else None)
+    assert any(r.known for r in found.values())
