@@ -14,6 +14,7 @@ from leadlens.functions import presets as P
 from leadlens.operators import landing as LD
 from leadlens.operators.cleaning import clean_basic
 from leadlens.session import new_work_dir
+from leadlens.sources import csv_lines as CL
 from leadlens.sources import landed as L
 from leadlens.sources.tables import LEADS, read_table
 
@@ -49,7 +50,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = spark.createDataFrame([("leads", i, c) for i, c in enumerate(leads_cols)],
                                "source string, position int, original_name string")
     wh = wh.withColumn("normalized_name", C.normalize_name_expr(F.col("original_name")))
-    names = wh.unionByName(L.normalized_header_names(L.parse(spark, data_dir)))
+    names = wh.unionByName(L.normalized_header_names(CL.read_headers(L.lines(spark, data_dir))))
     dup = F.count(F.lit(1)).over(Window.partitionBy("source", "normalized_name")) > 1
     return names.select("source", F.col("position").cast("int"), "original_name", "normalized_name",
                         dup.alias("collision"))
@@ -58,7 +59,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_common_columns(spark: SparkSession, data_dir: str,
                          reference_key: str = L.REFERENCE_KEY) -> DataFrame:
     """Columns each batch shares with the reference file (exact names), in reference order."""
-    cols = L.parse(spark, data_dir).header_columns()
+    cols = L.columns_of(CL.read_headers(L.lines(spark, data_dir)))
     ref = cols.where(F.col("key") == reference_key).select(
         F.col("column_name").alias("ref_name"), F.col("position").alias("ref_position"))
     batches = cols.where(F.col("key") != reference_key)
@@ -68,7 +69,7 @@ def align_common_columns(spark: SparkSession, data_dir: str,
 
 def display_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed CSV, the columns shown once it is scored."""
-    hdr = L.parse(spark, data_dir).headers()
+    hdr = CL.read_headers(L.lines(spark, data_dir))
     scored = F.concat(F.col("header"), F.array(F.lit("Prediction")))
     want = F.array(*[F.lit(c) for c in P.DISPLAY_COLUMNS])
     has_all = F.forall(want, lambda x: F.array_contains(scored, x))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leadlens.functions import presets as P
+from leadlens.session import reliable_checkpoint
 
 BLOCK_LINES = 1 << 16
 
@@ -166,6 +167,28 @@ def headers(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_idx") == 0).select("key", F.col("fields").alias("header"))
 
 
+def read_headers(lines: DataFrame, first_lines: int = 4) -> DataFrame:
+    """Header names of every ``.csv`` key as :func:`headers` gives them, from the first lines of each file.
+
+    Only files whose header is still inside a quoted field after these lines are read
+    further, so the records below the headers are never parsed.
+    """
+    found, upto = None, first_lines
+    while True:
+        top = lines.where(F.col("line_no") < upto)
+        ends = _line_states(csv_lines(top), BLOCK_LINES).groupBy("key").agg(
+            F.min(F.when(~F.col("end_open"), F.col("line_no"))).alias("closed"), F.max("line_no").alias("most"))
+        whole = F.col("closed").isNotNull() | (F.col("most") < upto - 1)
+        ends = reliable_checkpoint(ends.select("key", whole.alias("whole"), F.coalesce("closed", "most").alias("last")))
+        header_lines = top.join(ends.where("whole"), "key").where(F.col("line_no") <= F.col("last"))
+        names = headers(parse_records(header_lines.select("key", "line_no", "line")))
+        found = names if found is None else found.unionByName(names)
+        open_files = ends.where("NOT whole").select("key")
+        if open_files.isEmpty():
+            return found
+        lines, upto = lines.join(open_files, "key", "left_semi"), upto * 64
+
+
 def accepted_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Data records joined to their header; split by whether the field count matches."""
     data = records.where(F.col("record_idx") > 0)

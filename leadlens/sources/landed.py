@@ -65,8 +65,13 @@ class ParsedFiles:
 
     def header_columns(self) -> DataFrame:
         """(key, position, column_name) for every header column."""
-        return self.headers().select("key", F.posexplode("header").alias("position", "column_name")) \
-                   .withColumn("position", F.col("position").cast("int"))
+        return columns_of(self.headers())
+
+
+def columns_of(headers: DataFrame) -> DataFrame:
+    """(key, position, column_name) for every column of (key, header) rows."""
+    named = headers.select("key", F.posexplode("header").alias("position", "column_name"))
+    return named.withColumn("position", F.col("position").cast("int"))
 
 
 def parse(spark: SparkSession, data_dir: str, keys: list[str] | None = None,
@@ -185,9 +190,9 @@ def typed_batch(spark: SparkSession, data_dir: str, key: str, *, parsed: ParsedF
     return acc.select(*exprs)
 
 
-def normalized_header_names(parsed: ParsedFiles) -> DataFrame:
-    """(source, position, original_name, normalized_name) for every header column."""
-    hdr = parsed.header_columns()
+def normalized_header_names(headers: DataFrame) -> DataFrame:
+    """(source, position, original_name, normalized_name) for every column of (key, header) rows."""
+    hdr = columns_of(headers)
     return hdr.select(F.col("key").alias("source"), "position",
                       F.col("column_name").alias("original_name"),
                       C.normalize_name_expr(F.col("column_name")).alias("normalized_name"))

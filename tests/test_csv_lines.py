@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadlens.sources import csv_lines as CL
 
@@ -89,3 +90,19 @@ def test_landed_files_match_brute_force(spark, data_root, folder):
     t = pq.read_table(path).to_pylist()
     rows = [(r["key"], r["line_no"], r["line"]) for r in t]
     _compare(spark, rows, block_lines=512)
+
+
+def test_headers_are_read_from_the_first_lines(spark, sf0001):
+    # Made-up files; the last two headers end far below the first lines, or never.
+    long = ['a,"b', *(["more"] * 400), 'end",c', "1,2,3"]
+    files = {"plain.csv": ["\ufeffa,b\r", "1,2"], "break.csv": ['a,"b', 'c",d', '"1', '2",3,4'], "empty.csv": [""],
+             "long.csv": long, "open.csv": ['a,"b', "1,2"], "never.csv": ['a,"b', *(["more"] * 300)], "other.txt": ["a"]}
+    rows = [(key, i, line) for key, lines in files.items() for i, line in enumerate(lines)]
+    made = spark.createDataFrame(rows, "key string, line_no long, line string")
+    for lines in (made, spark.read.parquet(f"{sf0001}/lead_file_lines.parquet")):
+        whole = {r.key: r.header for r in CL.headers(CL.parse_records(lines)).collect()}
+        assert {r.key: r.header for r in CL.read_headers(lines).collect()} == whole
+        assert len(whole) > 4
+    unread = made.withColumn("line", F.when(F.col("line_no") < 4, F.col("line")).otherwise(F.raise_error("read too far")))
+    few = CL.read_headers(unread.where("key IN ('plain.csv', 'break.csv', 'open.csv')"))
+    assert {r.key: r.header for r in few.collect()}["break.csv"] == ["a", "b\nc", "d"]
