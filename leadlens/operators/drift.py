@@ -234,26 +234,34 @@ def jensen_shannon(counts: DataFrame, cols: DriftColumns, rules: DriftRules = Dr
 def column_results(counts: DataFrame, cols: DriftColumns, rules: DriftRules = DriftRules()) -> DataFrame:
     """Per compared or untested column: the selected test, its statistic, p-value and verdict.
 
-    The count table is read by every test, so it is materialized once
-    (checkpoint) first; the cumulative table is shared by KS and Wasserstein.
+    The tests are chosen first, from one row per column, and each then reads only the
+    counts of its own columns. The count table is written once (checkpoint), as several
+    tests read it; the cumulative table is shared by KS and Wasserstein.
     """
     counts = reliable_checkpoint(counts)
-    cdf = _cdf_table(counts, cols.numeric)
-    stats = column_stats(counts, cols, rules)
-    ks = ks_test(counts, cols, rules, cdf).select("column_name", F.lit(TEST_KS).alias("test"), "statistic",
-                                              "p_value", "drifted")
-    chi = chi_square(counts, cols, rules).select("column_name", F.lit(TEST_CHI2).alias("test"), "statistic",
-                                                  "p_value", "drifted")
-    zt = z_test(counts, cols, rules).select("column_name", F.lit(TEST_Z).alias("test"),
-                                             F.col("z").alias("statistic"), "p_value", "drifted")
-    ws = wasserstein(counts, cols, rules, cdf).select("column_name", F.lit(TEST_WASSERSTEIN).alias("test"),
-                                                  F.col("normalized").alias("statistic"),
-                                                  F.lit(None).cast("double").alias("p_value"), "drifted")
-    js = jensen_shannon(counts, cols, rules).select("column_name", F.lit(TEST_JS).alias("test"),
-                                                     F.col("distance").alias("statistic"),
-                                                     F.lit(None).cast("double").alias("p_value"), "drifted")
-    allr = ks.unionByName(chi).unionByName(zt).unionByName(ws).unionByName(js)
-    out = stats.join(allr, ["column_name", "test"], "left")
+    stats = reliable_checkpoint(column_stats(counts, cols, rules))
+    used = {r["test"] for r in stats.select("test").distinct().collect()}
+    chosen = counts.join(F.broadcast(stats.select("column_name", "test")), "column_name")
+
+    def of(*tests: str) -> DataFrame:
+        return chosen.where(F.col("test").isin(*tests)).drop("test")
+
+    cdf = _cdf_table(of(TEST_KS, TEST_WASSERSTEIN), cols.numeric) if used & {TEST_KS, TEST_WASSERSTEIN} else None
+    none = F.lit(None).cast("double")
+    tests = {
+        TEST_KS: lambda c: ks_test(c, cols, rules, cdf).select("column_name", "statistic", "p_value", "drifted"),
+        TEST_CHI2: lambda c: chi_square(c, cols, rules).select("column_name", "statistic", "p_value", "drifted"),
+        TEST_Z: lambda c: z_test(c, cols, rules).select("column_name", F.col("z").alias("statistic"), "p_value", "drifted"),
+        TEST_WASSERSTEIN: lambda c: wasserstein(c, cols, rules, cdf).select(
+            "column_name", F.col("normalized").alias("statistic"), none.alias("p_value"), "drifted"),
+        TEST_JS: lambda c: jensen_shannon(c, cols, rules).select(
+            "column_name", F.col("distance").alias("statistic"), none.alias("p_value"), "drifted"),
+    }
+    found = counts.sparkSession.createDataFrame(
+        [], "column_name string, statistic double, p_value double, drifted boolean, test string")
+    for name in sorted(used & tests.keys()):
+        found = found.unionByName(tests[name](of(name)).withColumn("test", F.lit(name)))
+    out = stats.join(found, ["column_name", "test"], "left")
     out = out.select("column_name", "n", "m", "u", "test", "statistic", "p_value", "drifted")
     if cols.untested:
         spark = counts.sparkSession
