@@ -233,10 +233,13 @@ def confirmed_links(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
+def texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts (id, text) that candidate pairs a, b name."""
+    return texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+
+
 def links_among(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate pairs a, b whose texts (id, text) are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(wanted, "id", "left_semi")
     both = pairs.join(texts.selectExpr("id AS a", "text AS a_text"), "a").join(texts.selectExpr("id AS b", "text AS b_text"), "b")
     return confirmed_links(both)
 
@@ -255,7 +258,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(one.selectExpr("contents", "one.id AS class", "one.n_shingles", "one.nodes"), "classes")
     members = stored(shared_nodes(classes), "shared-nodes")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    groups = connected_components(links_among(stored(candidate_pairs(members), "pairs"), texts))
+    pairs = stored(candidate_pairs(members), "pairs")
+    # Every class that meets another is in a pair with a hub, so these are all texts needed below.
+    texts = stored(texts_of(pairs, texts), "texts")
+    groups = connected_components(links_among(pairs, texts))
     more = stored(links_to_groups(members, classes, groups, texts), "links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(more))
