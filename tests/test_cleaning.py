@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.functions import cleaning as C
-from leadlens.operators.cleaning import LeadCleaner, top_values
+from leadlens.operators.cleaning import LeadCleaner, load_cleaner, top_values
 from leadlens.plans import cleaning as Q
 from tests.oracle import assert_same, duck
 
@@ -86,12 +86,10 @@ def test_top_k_counts_values_not_nulls(spark):
     assert [r.v for r in bucketed] == ["a", "a", "Other", "b", "Other", "Other", "Other"]
 
 
-def test_fitted_sources_reused_on_other_data(spark, tmp_path):
+def test_fitted_sources_reused_on_other_data(spark):
     train = spark.createDataFrame([("Google",), ("Google",), ("Direct",), ("bing",)], "lead_source string")
     cleaner = LeadCleaner.fit(train, k=1)
-    path = str(tmp_path / "cleaner")
-    cleaner.save(spark, path)
-    again = LeadCleaner.load(spark, path)
+    again = load_cleaner(cleaner.to_json())
     assert again.top_sources == ["Google"]
     other = spark.createDataFrame([("Direct", "x", 1)], "lead_source string, prospect_id string, lead_number int")
     assert again.transform(other).first().lead_source == "Other"

@@ -169,3 +169,11 @@ def test_backtest_months(spark, sf0001):
     for before, r in zip(rows, rows[1:]):
         assert r.retrained_rows == before.retrained_rows + before.test_rows
         assert r.fixed_rows == rows[0].fixed_rows
+
+
+def test_selected_model_is_the_best_and_loads(spark, sf0001, tmp_path):
+    rows = training.train_and_select_model(spark, sf0001, store=str(tmp_path)).orderBy("position").collect()
+    assert [r.model_name for r in rows] == ["logistic_regression", "random_forest", "boosted_trees"]
+    assert [r.auc for r in rows if r.is_best] == [max(r.auc for r in rows)]
+    few = spark.read.parquet(f"{sf0001}/leads.parquet").limit(5)
+    assert all(0 <= r.p1 <= 1 for r in TR.ConversionModel.load_latest(spark, str(tmp_path)).score(few).collect())
