@@ -12,12 +12,13 @@ from leadlens.functions import cleaning as C
 from leadlens.functions import presets as P
 from leadlens.operators import evaluation as E
 from leadlens.operators import features as FT
+from leadlens.operators import scoring as S
 from leadlens.operators import training as TR
 from leadlens.operators.cleaning import LeadCleaner
 from leadlens.operators.landing import utc_date_of
-from leadlens.plans.versions import lead_versions
+from leadlens.plans.versions import lead_versions, merge_landed_batches
 from leadlens.session import new_work_dir, reliable_checkpoint
-from leadlens.sources.tables import LEADS, read_table
+from leadlens.sources.tables import LEADS, MODEL_COEFFICIENTS, read_table
 
 
 def _cleaned_all(spark, data_dir) -> DataFrame:
@@ -86,20 +87,23 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(weights, "slot int, weight double")
 
 
-def _split_clean_fit(spark, data_dir, seed=42):
-    """Split labeled leads, fit cleaning and the layout on the training side only."""
-    tagged, counts, quotas = FT.stratified_split(_labeled(spark, data_dir), P.LABEL, seed)
+def _clean_fit(tagged: DataFrame):
+    """Fit cleaning and the layout on the rows that are not ``is_test``, and encode both sides with them."""
     tagged = reliable_checkpoint(tagged)
-    train_raw = tagged.where(~F.col("is_test")).drop("is_test")
-    cleaner = LeadCleaner.fit(train_raw)
+    cleaner = LeadCleaner.fit(tagged.where(~F.col("is_test")).drop("is_test"))
     cleaned = cleaner.transform(tagged)
     train = cleaned.where(~F.col("is_test")).drop("is_test")
     layout = FT.fit_layout(train, label=P.LABEL)
     vec = layout.transform(cleaned).select(FT.FEATURES, F.col(P.LABEL).cast("double").alias(TR.LABEL), "is_test")
     vec = reliable_checkpoint(vec)
-    train_v, test_v = vec.where(~F.col("is_test")), vec.where(F.col("is_test"))
+    return cleaner, layout, vec.where(~F.col("is_test")), vec.where(F.col("is_test"))
+
+
+def _split_clean_fit(spark, data_dir, seed=42):
+    """Split labeled leads, fit cleaning and the layout on the training side only."""
+    tagged, counts, quotas = FT.stratified_split(_labeled(spark, data_dir), P.LABEL, seed)
     n_test = sum(quotas.values())
-    return cleaner, layout, train_v, test_v, sum(counts.values()) - n_test, n_test
+    return *_clean_fit(tagged), sum(counts.values()) - n_test, n_test
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
@@ -120,30 +124,84 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 100) -
                                  "accuracy double, auc double")
 
 
+def _fit_all_types(spark, store, run, train_v, test_v, n_train):
+    """Fit the three model types, log each one's settings and test metrics: name -> (model, metrics)."""
+    out = {}
+    for name, est in (("logistic_regression", TR.logistic(n_train)), ("random_forest", TR.random_forest()),
+                      ("boosted_trees", TR.boosted_trees())):
+        model = TR.fit_logistic(train_v, n_train) if name == "logistic_regression" else est.fit(train_v)
+        m = TR.holdout_metrics(model.transform(test_v))
+        TR.log_run(spark, store, "lead_conversion", run, name, {p.name: v for p, v in est.extractParamMap().items()}, m)
+        out[name] = model, m
+    return out
+
+
+def _new_run() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+
+
+def _best(aucs: list[float | None]) -> int:
+    """The place of the highest AUC; none loses to any, and ties go to the first."""
+    return max(range(len(aucs)), key=lambda i: (-1.0 if aucs[i] is None else aucs[i], -i))
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str, store: str | None = None,
                            training_date: str | None = None) -> DataFrame:
     """Fit the three model families on one split, keep the best test AUC, publish it."""
     cleaner, layout, train_v, test_v, n_train, n_test = _split_clean_fit(spark, data_dir)
-    candidates = [("logistic_regression", TR.logistic(n_train)), ("random_forest", TR.random_forest()),
-                  ("boosted_trees", TR.boosted_trees())]
     store = store or new_work_dir(spark, "models")
-    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    rows, fitted, metrics = [], [], []
-    for pos, (name, est) in enumerate(candidates, start=1):
-        model = TR.fit_logistic(train_v, n_train) if pos == 1 else est.fit(train_v)
-        m = TR.holdout_metrics(model.transform(test_v))
-        TR.log_run(spark, store, "lead_conversion", run, name,
-                   {p.name: v for p, v in est.extractParamMap().items()}, m)
-        rows.append((name, pos, m["accuracy"], m["auc"]))
-        fitted.append(model)
-        metrics.append(m)
-    best = max(range(3), key=lambda i: (rows[i][3] if rows[i][3] is not None else -1.0, -i))
-    model = TR.ConversionModel(cleaner, layout, PipelineModel(stages=[fitted[best]]))
-    TR.publish(spark, model, store, training_date or dt.date.today().isoformat(), metrics[best])
-    return spark.createDataFrame([(n, p, a, u, i == best) for i, (n, p, a, u) in enumerate(rows)],
+    fitted = _fit_all_types(spark, store, _new_run(), train_v, test_v, n_train)
+    best = _best([m["auc"] for _, m in fitted.values()])
+    classifier, metrics = list(fitted.values())[best]
+    model = TR.ConversionModel(cleaner, layout, PipelineModel(stages=[classifier]))
+    TR.publish(spark, model, store, training_date or dt.date.today().isoformat(), metrics)
+    return spark.createDataFrame([(name, i + 1, m["accuracy"], m["auc"], i == best) for i, (name, (_, m)) in enumerate(fitted.items())],
                                  "model_name string, position int, accuracy double, auc double, is_best boolean")
 
 
+def monthly_model_update(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2025, 6, 1),
+                         store: str | None = None) -> DataFrame:
+    """Train all model types on the lead history before ``month`` and publish the best one if it beats the published model.
+
+    The history is the warehouse leads with every landed batch merged in, and the leads created
+    in ``month`` are the test. The newest published model stays unless a new one has a higher AUC
+    there. New models have no AUC if the rows before or in the month lack a class; the published
+    one needs both classes in the month only. Metrics of all four go to the run log in ``store``.
+    """
+    store = store or new_work_dir(spark, "models")
+    created = F.trunc(utc_date_of(F.col("created_at")), "month")
+    first = F.lit(month.replace(day=1))
+    leads = merge_landed_batches(spark, data_dir).drop("source_file").where(F.col(P.LABEL).isin(0, 1) & (created <= first))
+    tagged = reliable_checkpoint(leads.withColumn("is_test", created == first))
+    rows = {side: {} for side in (False, True)}
+    for r in tagged.groupBy("is_test", P.LABEL).count().collect():
+        rows[r["is_test"]][r[P.LABEL]] = r["count"]
+    n_train, n_test = (sum(rows[side].values()) for side in (False, True))
+
+    newest = read_table(spark, data_dir, MODEL_COEFFICIENTS).agg(F.max("model_id")).first()[0]
+    published = S.load_models(read_table(spark, data_dir, MODEL_COEFFICIENTS), [newest])[0]
+    test = tagged.where("is_test").drop("is_test")
+    run, metrics = _new_run(), TR.score_metrics(S.score(test, published, [F.col(P.LABEL).alias("label")]))
+    TR.log_run(spark, store, "lead_conversion", run, "published", {"model_id": newest}, metrics)
+    results = {"published": (None, metrics)}
+    if len(rows[False]) == 2 and n_test:
+        cleaner, layout, train_v, test_v = _clean_fit(tagged)
+        results |= _fit_all_types(spark, store, run, train_v, test_v, n_train)
+    else:
+        nothing = dict.fromkeys(metrics)
+        for name in ("logistic_regression", "random_forest", "boosted_trees"):
+            TR.log_run(spark, store, "lead_conversion", run, name, {}, nothing)
+            results[name] = None, nothing
+    best = _best([m["auc"] for _, m in results.values()])
+    classifier, metrics = list(results.values())[best]
+    if classifier is not None:
+        TR.publish(spark, TR.ConversionModel(cleaner, layout, PipelineModel(stages=[classifier])), store,
+                   month.replace(day=1).isoformat(), metrics, "monthly")
+    return spark.createDataFrame(
+        [(i + 1, name, n_train if i else None, n_test, m["auc"], i == best) for i, (name, (_, m)) in enumerate(results.items())],
+        "position int, model_name string, train_rows bigint, test_rows bigint, auc double, is_best boolean")
+
+
 def retraining_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 1, 1),
                         last: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """Test AUC per month of a model fitted once on the ``first`` month and of one refitted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from leadlens.operators import registry as R
 from leadlens.operators import training as TR
 from leadlens.operators.cleaning import LeadCleaner
 from leadlens.plans import batches, training
+from leadlens.plans.versions import merge_landed_batches
 from leadlens.sources import landed as L
 
 
@@ -177,3 +179,23 @@ def test_selected_model_is_the_best_and_loads(spark, sf0001, tmp_path):
     assert [r.auc for r in rows if r.is_best] == [max(r.auc for r in rows)]
     few = spark.read.parquet(f"{sf0001}/leads.parquet").limit(5)
     assert all(0 <= r.p1 <= 1 for r in TR.ConversionModel.load_latest(spark, str(tmp_path)).score(few).collect())
+
+
+def test_monthly_update_replaces_the_published_model_only_if_beaten(spark, sf0001, tmp_path):
+    rows = training.monthly_model_update(spark, sf0001, store=str(tmp_path)).orderBy("position").collect()
+    names = ["published", "logistic_regression", "random_forest", "boosted_trees"]
+    assert [(r.position, r.model_name) for r in rows] == list(enumerate(names, start=1))
+    leads = merge_landed_batches(spark, sf0001).where("converted IN (0, 1)")
+    before, within = leads.where("created_at < '2025-06-01'").count(), leads.where("date_trunc('MONTH', created_at) = '2025-06-01'").count()
+    assert [r.train_rows for r in rows] == [None, before, before, before] and {r.test_rows for r in rows} == {within}
+    best = max(r.auc for r in rows)
+    assert [r.is_best for r in rows] == [r.position == min(x.position for x in rows if x.auc == best) for r in rows]
+    log = spark.read.parquet(f"{tmp_path}/run_log").where("kind = 'metric' AND key = 'auc'").collect()
+    assert {r.model: float(r.value) for r in log} == pytest.approx({r.model_name: r.auc for r in rows})
+    assert (tmp_path / TR.LATEST).exists() == (not rows[0].is_best)
+
+
+def test_monthly_update_without_history_keeps_the_published_model(spark, sf0001, tmp_path):
+    rows = training.monthly_model_update(spark, sf0001, dt.date(1999, 1, 1), str(tmp_path)).orderBy("position").collect()
+    assert [(r.test_rows, r.auc, r.is_best) for r in rows] == [(0, None, True)] + [(0, None, False)] * 3
+    assert not (tmp_path / TR.LATEST).exists()
