@@ -1,16 +1,18 @@
 """Replacement of personal data by surrogates of the same kind and form.
 
-E-mail addresses, IP addresses, card and phone numbers, secrets and names after a
-title are found by one pattern. Letters and digits are enciphered in place with a
-secret key: each becomes another of its own alphabet, so script, case, length and
-punctuation stay, equal values get equal surrogates in every document and
-different values different ones. Names become pronounceable names of the same
-gender and script. These come from hashes, so the corpus is searched for names
-that would coincide, and longer ones are used until none do.
+E-mail and IP addresses, account, card, social security and phone numbers, secrets, and
+names after a title or with a common first name are found by one pattern. Letters and
+digits are enciphered in place with a secret key: each becomes another of its own
+alphabet, so script, case, length and punctuation stay, equal values get equal surrogates
+in every document and different values different ones, whatever else a corpus holds.
+In names, vowels become vowels and consonants become consonants, and an ending shows the gender.
+Whoever has the key can restore the values.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,36 @@ SECRET = (
     r"(?=[A-Za-z0-9+/_-]{16})(?<=(?i:token|secret|password|passwd|key)[\"']?[ ]?[=:][ ]?[\"']?)"
     r"[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9+/_-]{16,}+)*+"
 )
+#: With the check digits that account numbers can have, and mostly digits.
+ACCOUNT = (
+    r"(?=(?:[A-Z ]*\d){10})[A-Z]{2}(?:0[2-9]|[1-8]\d|9[0-8])(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+)
+SOCIAL_SECURITY = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\p{N}]|-\d)"
+GROUP = "[0-9A-Fa-f]{1,4}"
+IPV6_ADDRESS = (
+    rf"(?:(?:{GROUP}:){{7}}{GROUP}|(?=[A-Fa-f:]*\d)(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])"
+)
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
-NAME = rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}}){{0,2}}"
+TITLE = rf"(?:{MALE}|{FEMALE}|Dr|Prof|Mx)\.?"
+#: Common first names, by which names without a title are found.
+MALE_NAMES = (
+    "Adam|Alan|Alexander|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|"
+    "Francisco|Frank|George|Giovanni|Hans|Henry|Jack|Jacques|James|Jason|John|Jonathan|Jorge|Joseph|José|Juan|Jürgen|"
+    "Karl|Kevin|Klaus|Luis|Martin|Matthew|Michael|Miguel|Nicholas|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|"
+    "Robert|Ryan|Samuel|Stefan|Stephen|Steven|Thomas|Timothy|William|Wolfgang|Алексей|Андрей|Дмитрий|Иван|Сергей"
+)
+FEMALE_NAMES = (
+    "Alice|Amanda|Amy|Ana|Angela|Anna|Anne|Barbara|Carmen|Catherine|Christine|Elena|Elizabeth|Emily|Emma|Françoise|"
+    "Hannah|Helen|Ingrid|Isabel|Jane|Jennifer|Jessica|Julia|Karen|Katherine|Laura|Linda|Lisa|Lucía|Margaret|Maria|"
+    "María|Marie|Martha|Mary|Michelle|Monika|Nancy|Nicole|Olivia|Patricia|Petra|Rachel|Rebecca|Sabine|Sandra|Sarah|"
+    "Sophie|Susan|Ursula|Анна|Елена|Мария|Наталья|Ольга"
+)
+FIRST_NAME = rf"(?:{MALE_NAMES}|{FEMALE_NAMES})"
+WORD = r"\p{Lu}[\p{L}'-]{1,40}"
+NAME = rf"(?:(?:{TITLE} ){{1,3}}{WORD}(?: {WORD}){{0,2}}|(?=\p{{Lu}}){FIRST_NAME}(?: (?:{FIRST_NAME}|\p{{Lu}}\.))? {WORD})"
 #: No entity starts within a word.
 STARTS = r"(?<![\p{L}\p{N}_])"
-ENTITY = f"{STARTS}(?:{EMAIL}|{SECRET}|{IP_ADDRESS}|{CARD}|{PHONE}|{NAME})"
+ENTITY = f"{STARTS}(?:{EMAIL}|{SECRET}|{IP_ADDRESS}|{IPV6_ADDRESS}|{ACCOUNT}|{CARD}|{SOCIAL_SECURITY}|{PHONE}|{NAME})"
 
 HEXADECIMAL = ["0123456789", "abcdef", "ABCDEF"]
 ALPHABETS = [
@@ -53,9 +80,18 @@ ALPHABETS = [
     "àáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ",
 ]
 ALPHABETS += [a.upper() for a in ALPHABETS[1:]]
-#: Consonants and vowels of made-up names.
-LATIN_SOUNDS, CYRILLIC_SOUNDS = ("bdfghjklmnprstvz", "aeiou"), ("бвгдзклмнпрстфхч", "аеиоу")
-NAME_SYLLABLES = 2
+#: Vowels and consonants of names.
+SOUNDS = [
+    "aeiou", "bcdfghjklmnpqrstvwxyz",
+    "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœāăąēęěīįőūůű", "çñćčďđğłńňřśşšťźżž",
+    "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь", "ёіїє", "ґђјљњћџў",
+    "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ",
+]
+SOUNDS += [a.upper() for a in SOUNDS]
+#: What surrogates of names end in, in Latin and in Cyrillic script: first names of men and women, and surnames.
+ENDINGS = {"m": ("n", "н"), "f": ("na", "на"), "s": ("er", "ко")}
+#: The setting that holds the key; its name makes Spark hide the value where it lists settings.
+KEY_SETTING = "spark.leadlens.surrogates.secret"
 #: Characters that are enciphered before they are added to the rest, so that long values take little copying.
 PIECE = 512
 
@@ -120,81 +156,82 @@ def card_surrogate(value: Column, key: str) -> Column:
     return F.concat(new, last.cast("string"))
 
 
-def name_word(word: Column, role: Column, key: str, syllables: int) -> Column:
-    """A made-up name for one word; role is `m` or `f` for a first name and `s` for a surname."""
-    cyrillic = word.rlike(r"\p{IsCyrillic}")
+def account_surrogate(value: Column, key: str) -> Column:
+    """Another account number of the same country; its check digits are right if the old ones were."""
+    country, given = F.left(value, F.lit(2)), F.substring(value, 3, 2).cast("int")
+
+    def expected(body: Column) -> Column:
+        signs = F.filter(F.split(F.concat(body, country, F.lit("00")), ""), lambda c: F.trim(c) != "")
+
+        def step(rest: Column, c: Column) -> Column:
+            return F.when(c >= "A", rest * 100 + F.ascii(c) - 55).otherwise(rest * 10 + F.ascii(c) - 48) % 97
 
-    def sound(i: Column) -> Column:
-        at = F.pmod(F.xxhash64(F.lit(key), F.lower(word), role, i), F.lit(80)).cast("int")
-        pairs = [
-            F.concat(F.substring(F.lit(c), at % 16 + 1, F.lit(1)), F.substring(F.lit(v), F.floor(at / 16).cast("int") + 1, F.lit(1)))
-            for c, v in (CYRILLIC_SOUNDS, LATIN_SOUNDS)
-        ]
-        return F.when(cyrillic, pairs[0]).otherwise(pairs[1])
+        return 98 - F.aggregate(signs, F.lit(0), step)
 
-    ending = F.when(role == "f", F.when(cyrillic, "на").otherwise("na")).when(role == "m", F.when(cyrillic, "н").otherwise("n"))
-    sounds = F.transform(F.sequence(F.lit(1), F.lit(syllables)), sound)
-    return F.initcap(F.concat(F.array_join(sounds, ""), F.coalesce(ending, F.lit(""))))
+    body = F.substring(value, F.lit(5), F.length(value))
+    new = encipher(body, key, ALPHABETS)
+    check = F.pmod(given - expected(body) + expected(new) - 2, F.lit(97)) + 2
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
 
 
-def name_parts(value: Column) -> Column:
-    """The words after the title, with their roles: the last is the surname."""
-    gender = F.when(value.rlike(rf"^(?:{FEMALE})\b"), "f").otherwise("m")
-    words = F.split(F.regexp_replace(value, r"^\S+ ", ""), " ")
-    return F.transform(
-        words, lambda w, i: F.struct(w.alias("word"), F.when(i == F.size(words) - 1, "s").otherwise(gender).alias("role"))
+def name_surrogate(value: Column, key: str) -> Column:
+    """A made-up name after the same titles: of the same gender and script, with the same surname for relatives."""
+    titles = F.regexp_extract(value, rf"^(?:{TITLE} )*", 0)
+    words = F.split(F.substring(value, F.length(titles) + 1, F.length(value)), " ")
+    gender = (
+        F.when(titles.rlike(rf"(?:^| )(?:{FEMALE})\.? "), "f").when(titles.rlike(rf"(?:^| )(?:{MALE})\.? "), "m")
+        .when(words[0].rlike(f"^(?:{FEMALE_NAMES})$"), "f").when(words[0].rlike(f"^(?:{MALE_NAMES})$"), "m")
     )
 
+    def renamed(word: Column, i: Column) -> Column:
+        role = F.when(i == F.size(words) - 1, "s").when(~F.endswith(word, F.lit(".")), gender)
+        ending = F.lit("")
+        for kind, (latin, cyrillic) in ENDINGS.items():
+            ending = F.when(role == kind, F.when(word.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)).otherwise(ending)
+        return F.concat(encipher(word, key, SOUNDS), F.when(F.upper(word) == word, F.upper(ending)).otherwise(ending))
+
+    return F.concat(titles, F.array_join(F.transform(words, renamed), " "))
+
 
-def surrogate(value: Column, key: str, syllables: int = NAME_SYLLABLES) -> Column:
+def surrogate(value: Column, key: str) -> Column:
     """The replacement of one entity that ENTITY has found."""
     top = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
     email = F.concat(encipher(F.substring(value, F.lit(1), F.length(value) - F.length(top)), key, ALPHABETS), top)
-    names = F.transform(name_parts(value), lambda p: name_word(p["word"], p["role"], key, syllables))
     country = F.regexp_extract(value, rf"^(?:{COUNTRY}[ .-]?)?", 0)
     number = F.concat(country, encipher(F.substring(value, F.length(country) + 1, F.length(value)), key, ALPHABETS))
     return (
         F.when(F.contains(value, F.lit("@")), email)
-        .when(value.rlike(f"^{NAME}$"), F.concat(F.regexp_extract(value, r"^\S+ ", 0), F.array_join(names, " ")))
+        .when(value.rlike(f"^{NAME}$"), name_surrogate(value, key))
         .when(value.rlike(f"^{IP_ADDRESS}$"), address_surrogate(value, key))
+        .when(value.rlike(f"^{ACCOUNT}$"), account_surrogate(value, key))
         .when(value.rlike(f"^{CARD}$"), card_surrogate(value, key))
-        .when(value.rlike(r"^(?:[0-9a-f]+|[0-9A-F]+)$"), encipher(value, key, HEXADECIMAL))
+        .when(value.rlike(rf"^(?:[0-9a-f]+|[0-9A-F]+|{IPV6_ADDRESS})$"), encipher(value, key, HEXADECIMAL))
         .otherwise(number)
     )
 
 
-def distinct_name_length(docs: DataFrame, key: str, text_col: str = "text") -> int:
-    """Syllables that names need so that no two names of the corpus get the same surrogate."""
-    found = F.regexp_extract_all(F.col(text_col), F.lit(STARTS + NAME), F.lit(0))
-    parts = docs.select(F.explode(F.flatten(F.transform(found, name_parts))).alias("part"))
-    words = parts.select(F.lower("part.word").alias("word"), F.col("part.role").alias("role")).distinct().persist()
-    syllables = NAME_SYLLABLES
-    while True:
-        new = words.groupBy(name_word(F.col("word"), F.col("role"), key, syllables), "role").count()
-        if new.where("count > 1").isEmpty():
-            words.unpersist()
-            return syllables
-        syllables += 1
+def session_key(spark: SparkSession) -> str:
+    """The key that the session's settings hold; without one a new key, so that nobody can restore the values."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace all personal data in text_col; other columns and all other text stay as they are.
 
-    The same key gives the same surrogates again. Null texts stay null, and adds
+    The same key gives the same surrogates again, in any corpus. Null texts stay null, and adds
     `n_replaced`, the number of replaced entities (in place of a column of that name).
     """
-    syllables = distinct_name_length(docs, key, text_col)
     text = F.col(text_col)
     found = docs.withColumn("n_replaced", F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array()))
     between = F.split(text, ENTITY)
     new = F.transform(
         F.arrays_zip(F.col("n_replaced").alias("entity"), F.slice(between, 2, F.size(between)).alias("after")),
-        lambda pair: F.concat(surrogate(pair["entity"], key, syllables), pair["after"]),
+        lambda pair: F.concat(surrogate(pair["entity"], key), pair["after"]),
     )
     replaced = F.when(F.size("n_replaced") > 0, F.concat(between[0], F.array_join(new, ""))).otherwise(text)
     return found.withColumns({text_col: replaced, "n_replaced": F.size("n_replaced")})
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """Every document with surrogates in place of personal data; give your own secret as key."""
-    return replace_entities(read_table(spark, data_dir, "documents"), key)
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data, by ``key`` or else that of the session."""
+    return replace_entities(read_table(spark, data_dir, "documents"), key or session_key(spark))

@@ -140,3 +140,49 @@ def test_phone_numbers_in_common_forms(spark):
 def test_enciphering_is_one_to_one(spark):
     numbers = spark.range(10000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     assert numbers.select(surrogates.encipher(F.col("n"), "k", surrogates.ALPHABETS)).distinct().count() == 10000
+
+
+def test_surrogates_do_not_depend_on_the_corpus(spark):
+    # All names below are made up for this test.
+    few = spark.createDataFrame([(1, "Mr. Smith"), (2, "MRS. Li met Mr. LI")], "doc_id long, text string")
+    names = spark.range(5000).select((F.col("id") + 10).alias("doc_id"), F.concat(
+        F.lit("Mr. S"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    alone = {r.doc_id: r.text for r in surrogates.replace_entities(few, "k").collect()}
+    among = {r.doc_id: r.text for r in surrogates.replace_entities(few.unionByName(names), "k").collect()}
+    assert alone == {i: among[i] for i in alone} and len(set(among.values())) == 5002
+    assert all(r.text != among[r.doc_id] for r in names.collect())
+    assert surrogates.replace_entities(few, "other").first().text != alone[1]
+
+
+def test_names_and_numbers_of_more_kinds(spark):
+    # All names and numbers below are made up for this test.
+    rows = [
+        ("Ask Dr. Anna Lee now", r"Ask Dr\. [A-Z]\w{3}na [A-Z]\w\wer now"),
+        ("by John Q. O'Neil, who", r"by [A-Z]\w{3}n [A-Z]\. [A-Z]'[A-Z]\w{3}er, who"),
+        ("Frau Prof. Ωμέγα", r"Frau Prof\. [Α-Ω][α-ωά-ώ]{4}er"),
+        ("to DE89 3704 0044 0532 0130 00.", r"to DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d\."),
+        ("to GB82WEST12345698765432", r"to GB\d\d[A-Z]{4}\d{14}"),
+        ("SSN 219-09-9999", r"SSN \d{3}-\d\d-\d{4}"),
+        ("from 2001:db8:85a3:0:0:8a2e:370:7334", r"from \d{4}:[a-f]{2}\d:\d\d[a-f]\d:\d:\d:\d[a-f]\d[a-f]:\d{3}:\d{4}"),
+        ("ping fe80::1ff:fe23, ok", r"ping [a-f]{2}\d\d::\d[a-f]{2}:[a-f]{2}\d\d, ok"),
+    ]
+    others = ["Thanks, John", "at 12:30:45", "std::vector and abc::def", "IN 2020 THEY WENT HOME WITH", "WW22 THIS WORD LIST", "Dr. no"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([r[0] for r in rows] + others)], "doc_id long, text string")
+    for r in surrogates.replace_entities(docs, "k").collect():
+        if r.doc_id >= len(rows):
+            assert (r.n_replaced, r.text) == (0, others[r.doc_id - len(rows)])
+            continue
+        old, form = rows[r.doc_id]
+        assert r.n_replaced == 1 and r.text != old and re.fullmatch(form, r.text), r
+        if account := re.search(r"(?:DE|GB)[\dA-Z ]+", r.text):
+            digits = account[0].replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1
+
+
+def test_the_key_comes_from_the_session_or_is_new(spark):
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "made up for this test")
+    try:
+        assert surrogates.session_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
