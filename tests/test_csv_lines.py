@@ -82,6 +82,12 @@ def test_blocks_do_not_change_the_result(spark):
     _compare(spark, rows, block_lines=5)
 
 
+def test_files_of_one_block(spark):
+    rows = [(k, i, line) for k in ("a.csv", "b.csv") for i, line in enumerate(
+        ['"x', 'y",z', '1,"a', '""b', 'c",', '2,3', '"open'])]
+    _compare(spark, rows, block_lines=None)
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_landed_files_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder, "lead_file_lines.parquet")
