@@ -75,6 +75,14 @@ def test_warehouse_load_rerun_replaces(spark, sf001, tmp_path):
     assert a == b == base + accepted
 
 
+def test_exported_files_stay_small(spark, tmp_path):
+    path = str(tmp_path / "out")
+    LD.export_csv(spark.range(120_000).coalesce(1), path)
+    lines = spark.read.text(path).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in lines) <= LD.EXPORT_FILE_ROWS + 1
+    assert LD.read_exported_csv(spark, path, spark.range(1).schema).distinct().count() == 120_000
+
+
 def test_csv_export_round_trip(spark, sf001, tmp_path):
     back = landed.csv_export(spark, sf001, str(tmp_path / "out"))
     leads = spark.read.parquet(f"{sf001}/leads.parquet")
